@@ -42,7 +42,7 @@ def ivr_input_audit(calls: DataFrame, modules: DataFrame, steps: DataFrame) -> D
         F.count(F.when(F.col("end_date").isNull(), 1)).alias("no_end"),
         F.count(F.when(F.col("end_date") < F.col("start_date"), 1)).alias("negative"),
     )
-    call_ids = calls.select("ivr_id").distinct()
+    call_ids = calls.select("ivr_id").where(F.col("ivr_id").isNotNull()).distinct()
     parts = [
         _one("calls_repeated", _repeated(calls)),
         _one("calls_conflicting", conflicting),
