@@ -22,7 +22,7 @@ DETAIL_COLUMNS = (
 )
 
 
-def enrich_calls(calls: DataFrame) -> DataFrame:
+def enrich_calls(calls: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add ``yyyyMMdd`` date ids of start and end and the duration in whole seconds.
 
     Durations are truncated toward zero and may be negative; NULL in gives NULL out.
@@ -33,10 +33,11 @@ def enrich_calls(calls: DataFrame) -> DataFrame:
         "end_date", date_id("end_date").alias("end_date_id"),
         elapsed_seconds("start_date", "end_date").alias("total_duration"),
         "customer_segment", "ivr_language", "steps_module", "module_aggregation",
+        *(keep or []),
     )
 
 
-def call_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame) -> DataFrame:
+def call_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame, carry: str | None = None) -> DataFrame:
     """Full outer join call -> module -> step, keeping unmatched rows of all three.
 
     Modules join calls on the call id; steps join the *module's* id and
@@ -47,13 +48,21 @@ def call_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame) -> DataF
     Hash partitioning would send all of them to one task, so that join keys on
     the call id for those rows instead: they still match nothing, because their
     module sequence is NULL, but they spread across tasks.
+
+    ``carry`` names a column present in all three inputs (such as a storage
+    bucket of the call id); the output then ends with it, taken from whichever
+    side the row has.
     """
-    c = enrich_calls(calls).select([F.col(x).alias(f"calls_{x}") for x in ENRICHED_COLUMNS])
-    m = modules.select(F.col("ivr_id").alias("_m_ivr_id"), *MODULE_COLUMNS)
+    extra = [carry] if carry else []
+    c = enrich_calls(calls, extra).select(
+        [F.col(x).alias(f"calls_{x}") for x in ENRICHED_COLUMNS] + [F.col(x).alias(f"_c_{x}") for x in extra]
+    )
+    m = modules.select(F.col("ivr_id").alias("_m_ivr_id"), *MODULE_COLUMNS, *[F.col(x).alias(f"_m_{x}") for x in extra])
     s = steps.select(
         F.col("ivr_id").alias("_s_ivr_id"),
         F.col("module_sequece").alias("_s_module_sequece"),
         *STEP_COLUMNS,
+        *[F.col(x).alias(f"_s_{x}") for x in extra],
     )
     cm = c.join(m, c["calls_ivr_id"] == m["_m_ivr_id"], "full").withColumn(
         "_k", F.coalesce(F.col("_m_ivr_id"), F.col("calls_ivr_id"))
@@ -68,4 +77,5 @@ def call_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame) -> DataF
         F.col("calls_module_aggregation").alias("module_aggregation"),
         *MODULE_COLUMNS,
         *STEP_COLUMNS,
+        *[F.coalesce(f"_c_{x}", f"_m_{x}", f"_s_{x}").alias(x) for x in extra],
     )
