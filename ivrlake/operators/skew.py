@@ -43,6 +43,26 @@ def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
+def join_blocks(rows: DataFrame, blocks: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to their per-(key, range partition) block entry.
+
+    ``blocks`` is small (one row per range partition and hot key) and is
+    broadcast; its key columns are renamed first so the self-join resolves.
+    """
+    renamed = blocks.select(
+        *[F.col(k).alias(f"_b_{k}") for k in keys],
+        F.col("_pid").alias("_b_pid"),
+        *[c for c in blocks.columns if c not in keys and c != "_pid"],
+    )
+    cond = None
+    for k in keys:
+        c = rows[k].eqNullSafe(renamed[f"_b_{k}"])
+        cond = c if cond is None else cond & c
+    cond = cond & (rows["_pid"] == renamed["_b_pid"])
+    joined = rows.join(F.broadcast(renamed), cond, how)
+    return joined.drop(*[f"_b_{k}" for k in keys], "_b_pid")
+
+
 def split_hot(df: DataFrame, keys: list[str], threshold: int) -> tuple[DataFrame, DataFrame | None, int]:
     """Split rows into (cold rows, hot rows or None, hot row count).
 
@@ -65,7 +85,7 @@ def split_hot(df: DataFrame, keys: list[str], threshold: int) -> tuple[DataFrame
     return cold, hot_df, total
 
 
-def _sequence(df: DataFrame, keys: list[str], order: list[Column], n_rows: int, threshold: int) -> DataFrame:
+def sequence_by_range(df: DataFrame, keys: list[str], order: list[Column], n_rows: int, threshold: int) -> DataFrame:
     """Range-partition by (keys, order), number rows by position, and checkpoint.
 
     Adds ``_pid`` (range partition, in key order) and ``_pos`` (position within
@@ -99,15 +119,13 @@ def number_within_groups(
     numbered = cold.withColumn(out, F.row_number().over(w).cast("long"))
     if hot is None:
         return numbered
-    seq = _sequence(hot, keys, order, n_hot, thr)
+    seq = sequence_by_range(hot, keys, order, n_hot, thr)
     blocks = seq.groupBy(*keys, "_pid").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
     bw = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(bw), F.lit(0)))
-    blocks = F.broadcast(blocks.select(*keys, "_pid", "_first", "_before"))
-    cond = _key_match(seq, blocks, keys) & (seq["_pid"] == blocks["_pid"])
-    hot_numbered = seq.join(blocks, cond, "inner").select(
-        *[seq[c] for c in df.columns],
-        (blocks["_before"] + seq["_pos"] - blocks["_first"] + 1).cast("long").alias(out),
+    joined = join_blocks(seq, blocks.select(*keys, "_pid", "_first", "_before"), keys)
+    hot_numbered = joined.select(
+        *df.columns, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long").alias(out)
     )
     return numbered.unionByName(hot_numbered)
 
@@ -132,7 +150,7 @@ def neighbours_in_order(
     if hot is None:
         return result
     order_cols = [F.col(c).asc() for c in order]
-    seq = _sequence(hot, keys, order_cols, n_hot, thr)
+    seq = sequence_by_range(hot, keys, order_cols, n_hot, thr)
     bw = Window.partitionBy(*keys, "_pid").orderBy("_pos")
     inner = seq.withColumn("_lag", F.lag(value).over(bw)).withColumn("_lead", F.lead(value).over(bw))
     ends = seq.groupBy(*keys, "_pid").agg(
@@ -143,12 +161,11 @@ def neighbours_in_order(
     ends = ends.withColumn("_prev_tail", F.lag("_tail").over(ew)).withColumn(
         "_next_head", F.lead("_head").over(ew)
     )
-    ends = F.broadcast(ends.select(*keys, "_pid", "_prev_tail", "_next_head"))
-    cond = _key_match(inner, ends, keys) & (inner["_pid"] == ends["_pid"])
-    stitched = inner.join(ends, cond, "inner").select(
-        *[inner[c] for c in df.columns],
-        F.coalesce(inner["_lag"], ends["_prev_tail"]).alias(prev_out),
-        F.coalesce(inner["_lead"], ends["_next_head"]).alias(next_out),
+    joined = join_blocks(inner, ends.select(*keys, "_pid", "_prev_tail", "_next_head"), keys)
+    stitched = joined.select(
+        *df.columns,
+        F.coalesce("_lag", "_prev_tail").alias(prev_out),
+        F.coalesce("_lead", "_next_head").alias(next_out),
     )
     return result.unionByName(stitched)
 
