@@ -51,6 +51,20 @@ def _canonical(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge links a member to its component's smallest node.
+
+    With edges stored larger endpoint first, that holds exactly when no node is
+    both a member (``u``) and a centre (``v``) and every member has one centre;
+    then each component is a star around its minimum and the rounds are done.
+    """
+    centres = edges.select(F.col("v").alias("node")).distinct()
+    chained = centres.join(edges.select(F.col("u").alias("node")), "node", "left_semi").limit(1).count()
+    if chained:
+        return False
+    return edges.groupBy("u").count().where(F.col("count") > 1).limit(1).count() == 0
+
+
 def customer_identity_groups(steps: DataFrame, max_rounds: int = 64) -> DataFrame:
     """One row per identifier: its kind, value, group key and group size."""
     spark = steps.sparkSession
@@ -68,14 +82,12 @@ def customer_identity_groups(steps: DataFrame, max_rounds: int = 64) -> DataFram
     nodes = (
         nodes_per_row.select(F.explode(F.array(*names)).alias("node")).where(F.col("node").isNotNull()).distinct()
     )
-    for _ in range(max_rounds):
-        new_edges = _canonical(_small_star(_large_star(edges))).checkpoint(eager=True)
-        changed = new_edges.exceptAll(edges).limit(1).count() + edges.exceptAll(new_edges).limit(1).count()
-        edges = new_edges
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(edges):
+        if rounds == max_rounds:
+            raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
+        edges = _canonical(_small_star(_large_star(edges))).checkpoint(eager=True)
+        rounds += 1
     # Converged: every edge is (member, smallest member of its component).
     parent = edges.groupBy("u").agg(F.min("v").alias("group_key"))
     labelled = nodes.join(parent, nodes["node"] == parent["u"], "left").select(
