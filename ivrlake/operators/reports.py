@@ -126,8 +126,45 @@ def calls_per_customer_document(detail: DataFrame) -> DataFrame:
     )
 
 
+
+
+def module_funnel(calls: DataFrame, modules: DataFrame) -> DataFrame:
+    """Per menu position and module name: calls that reached it and calls that ended there.
+
+    Only modules of existing calls count; repeated module rows count once and
+    a NULL name is a group of its own. A call ends at its highest module
+    sequence. exit_share = last_module_calls / reached_calls.
+    """
+    known = calls.select("ivr_id").where(F.col("ivr_id").isNotNull()).distinct()
+    visits = modules.select("ivr_id", "module_sequece", "module_name").distinct().join(known, "ivr_id", "left_semi")
+    last = F.max("module_sequece").over(Window.partitionBy("ivr_id"))
+    flagged = visits.withColumn("_last", (F.col("module_sequece") == last).cast("long"))
+    funnel = flagged.groupBy("module_sequece", "module_name").agg(
+        F.count("*").alias("reached_calls"), F.sum("_last").alias("last_module_calls")
+    )
+    return funnel.withColumn("exit_share", F.col("last_module_calls") / F.col("reached_calls"))
+
+
+TRANSFERRED = "TRANSFERRED"
+
+
+def transfer_rate_by_day(calls: DataFrame) -> DataFrame:
+    """Per start date id and entry-line group: calls, calls transferred to an agent, and the share.
+
+    Calls are distinct ids; a call counts as transferred when any of its rows
+    has the result TRANSFERRED (exact), and under each group its rows carry.
+    """
+    per_call = calls.groupBy(
+        date_id("start_date").alias("start_date_id"), vdn_group("vdn_label").alias("vdn_aggregation"), "ivr_id"
+    ).agg(F.max((F.col("ivr_result") == TRANSFERRED).cast("long")).alias("_t"))
+    daily = per_call.groupBy("start_date_id", "vdn_aggregation").agg(
+        F.count("*").alias("calls"), F.coalesce(F.sum("_t"), F.lit(0)).cast("long").alias("transferred_calls")
+    )
+    return daily.withColumn("transfer_share", F.col("transferred_calls") / F.col("calls"))
+
+
 __all__ = [
     "outage_calls_by_day", "customer_lookup_rate_by_day", "calls_by_segment_language",
     "duration_quantiles_by_vdn", "hot_callers_by_day", "approx_distinct_callers_by_day",
-    "calls_per_customer_document", "first_document",
+    "calls_per_customer_document", "first_document", "module_funnel", "transfer_rate_by_day",
 ]

@@ -156,6 +156,14 @@ def calls_per_customer_document(spark: SparkSession, base: str) -> DataFrame:
     return reports.calls_per_customer_document(detail_of(spark, base))
 
 
+def module_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return reports.module_funnel(_calls(spark, base), read_input(spark, base, "ivr_modules"))
+
+
+def transfer_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
+    return reports.transfer_rate_by_day(_calls(spark, base))
+
+
 def ivr_input_audit(spark: SparkSession, base: str) -> DataFrame:
     """Counts of repeats, conflicts, orphans and missing ends; fails on a schema mismatch."""
     return audit.ivr_input_audit(

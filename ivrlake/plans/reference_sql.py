@@ -357,3 +357,29 @@ UNION ALL SELECT 'steps_no_module', (SELECT count(*) FROM ivr_steps s WHERE NOT
 """
 
 CLUSTER_DETAIL_BY_DAY_SQL = BUILD_IVR_DETAIL_SQL
+
+MODULE_FUNNEL_SQL = """
+WITH visits AS (
+  SELECT DISTINCT m.ivr_id, m.module_sequece, m.module_name
+  FROM ivr_modules m WHERE m.ivr_id IN (SELECT ivr_id FROM ivr_calls)
+),
+flagged AS (
+  SELECT *, CAST(module_sequece = max(module_sequece) OVER (PARTITION BY ivr_id) AS BIGINT) AS is_last FROM visits
+)
+SELECT module_sequece, module_name, count(*) AS reached_calls, CAST(sum(is_last) AS BIGINT) AS last_module_calls,
+       sum(is_last) / count(*) AS exit_share
+FROM flagged GROUP BY 1, 2
+"""
+
+TRANSFER_RATE_BY_DAY_SQL = """
+WITH per_call AS (
+  SELECT strftime(start_date AT TIME ZONE 'UTC', '%Y%m%d') AS start_date_id,
+         CASE WHEN starts_with(vdn_label, 'ATC') THEN 'FRONT' WHEN starts_with(vdn_label, 'TECH') THEN 'TECH'
+              WHEN vdn_label = 'ABSORPTION' THEN 'ABSORPTION' ELSE 'RESTO' END AS vdn_aggregation,
+         ivr_id, max(CASE WHEN ivr_result = 'TRANSFERRED' THEN 1 ELSE 0 END) AS t
+  FROM ivr_calls GROUP BY 1, 2, 3
+)
+SELECT start_date_id, vdn_aggregation, count(*) AS calls, CAST(sum(t) AS BIGINT) AS transferred_calls,
+       sum(t) / count(*) AS transfer_share
+FROM per_call GROUP BY 1, 2
+"""
