@@ -63,12 +63,18 @@ def join_blocks(rows: DataFrame, blocks: DataFrame, keys: list[str], how: str =
     return joined.drop(*[f"_b_{k}" for k in keys], "_b_pid")
 
 
-def split_hot(df: DataFrame, keys: list[str], threshold: int) -> tuple[DataFrame, DataFrame | None, int]:
+def split_hot(df: DataFrame, keys: list[str], threshold: int,
+              materialize: bool = True) -> tuple[DataFrame, DataFrame | None, int]:
     """Split rows into (cold rows, hot rows or None, hot row count).
 
-    NULL is a key value here: all NULL-keyed rows form one group.
+    NULL is a key value here: all NULL-keyed rows form one group. With
+    ``materialize`` the input is checkpointed first, so counting the keys and
+    the work that follows read it once instead of recomputing its joins.
     """
     spark = df.sparkSession
+    if materialize:
+        checkpoint_dir(spark)
+        df = df.checkpoint(eager=True)
     sizes = df.groupBy(*keys).count().where(F.col("count") > threshold)
     hot_rows = sizes.limit(MAX_HOT_KEYS + 1).collect()
     if not hot_rows:
