@@ -3,7 +3,9 @@
 from ivrlake.functions.columns import (
     CLEAN_INTEGER_SENTINEL,
     clean_integer,
+    clean_integers,
     clock_hours_between,
+    clock_seconds_between,
     date_id,
     elapsed_seconds,
     lookup_flag,
@@ -15,7 +17,8 @@ from ivrlake.functions.columns import (
 )
 
 __all__ = [
-    "CLEAN_INTEGER_SENTINEL", "clean_integer", "clock_hours_between", "date_id",
+    "CLEAN_INTEGER_SENTINEL", "clean_integer", "clean_integers", "clock_hours_between",
+    "clock_seconds_between", "date_id",
     "elapsed_seconds", "lookup_flag", "masiva_flag", "register_clean_integer",
     "round_half_away", "vdn_group", "whole_hours_between",
 ]

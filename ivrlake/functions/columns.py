@@ -55,6 +55,13 @@ def whole_hours_between(earlier: str | Column, later: str | Column) -> Column:
     return _trunc_div(_micros_between(_col(earlier), _col(later)), MICROS_PER_HOUR)
 
 
+def clock_seconds_between(earlier: str | Column, later: str | Column) -> Column:
+    """Second boundaries crossed: the difference of both times truncated to the second."""
+    e = F.date_trunc("second", _col(earlier))
+    lt = F.date_trunc("second", _col(later))
+    return _trunc_div(_micros_between(e, lt), MICROS_PER_SECOND)
+
+
 def clock_hours_between(earlier: str | Column, later: str | Column) -> Column:
     """Hour boundaries crossed: the difference of both times truncated to the hour."""
     e = F.date_trunc("hour", _col(earlier))
@@ -95,6 +102,12 @@ def clean_integer(x: str | Column, sentinel: int = CLEAN_INTEGER_SENTINEL) -> Co
     return F.coalesce(_col(x).cast("long"), F.lit(sentinel).cast("long"))
 
 
+def clean_integers(df, columns: list[str], sentinel: int = CLEAN_INTEGER_SENTINEL):
+    """Apply :func:`clean_integer` to the named integer columns of a DataFrame, in place."""
+    wanted = set(columns)
+    return df.select(*[clean_integer(c, sentinel).alias(c) if c in wanted else F.col(c) for c in df.columns])
+
+
 def register_clean_integer(spark: SparkSession, sentinel: int = CLEAN_INTEGER_SENTINEL) -> None:
     """Register ``clean_integer(x)`` as a session SQL function; Catalyst inlines its body."""
     spark.sql(

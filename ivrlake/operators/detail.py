@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ivrlake.functions import date_id, elapsed_seconds
+from ivrlake.functions.columns import clock_seconds_between
 
 ENRICHED_COLUMNS = [
     "ivr_id", "phone_number", "ivr_result", "vdn_label", "start_date", "start_date_id",
@@ -22,16 +23,21 @@ DETAIL_COLUMNS = (
 )
 
 
-def enrich_calls(calls: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def enrich_calls(calls: DataFrame, keep: list[str] | None = None, diff: str = "elapsed") -> DataFrame:
     """Add ``yyyyMMdd`` date ids of start and end and the duration in whole seconds.
 
-    Durations are truncated toward zero and may be negative; NULL in gives NULL out.
+    With ``diff="elapsed"`` durations are whole seconds elapsed, truncated
+    toward zero; with ``"boundary"`` they count second boundaries crossed.
+    They may be negative; NULL in gives NULL out.
     """
+    if diff not in ("elapsed", "boundary"):
+        raise ValueError(f"diff must be 'elapsed' or 'boundary', not {diff!r}")
+    seconds = elapsed_seconds if diff == "elapsed" else clock_seconds_between
     return calls.select(
         "ivr_id", "phone_number", "ivr_result", "vdn_label",
         "start_date", date_id("start_date").alias("start_date_id"),
         "end_date", date_id("end_date").alias("end_date_id"),
-        elapsed_seconds("start_date", "end_date").alias("total_duration"),
+        seconds("start_date", "end_date").alias("total_duration"),
         "customer_segment", "ivr_language", "steps_module", "module_aggregation",
         *(keep or []),
     )

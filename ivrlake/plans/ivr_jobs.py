@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ivrlake.functions import clean_integer, register_clean_integer
+from ivrlake.functions import clean_integers, register_clean_integer
 from ivrlake.operators import audit, detail as det, features, identity, repeats, reports, summary
 from ivrlake.plans.storage import partition_by_day, replace_table
 from ivrlake.sources import read_input
@@ -122,10 +122,7 @@ def clean_integer_calls(spark: SparkSession, base: str) -> DataFrame:
     Also registers ``clean_integer`` as a SQL function of the session.
     """
     register_clean_integer(spark)
-    enriched = det.enrich_calls(_calls(spark, base))
-    return enriched.select(
-        *[clean_integer(c).alias(c) if c in ("total_duration", "steps_module") else F.col(c) for c in enriched.columns]
-    )
+    return clean_integers(det.enrich_calls(_calls(spark, base)), ["total_duration", "steps_module"])
 
 
 def outage_calls_by_day(spark: SparkSession, base: str) -> DataFrame:

@@ -59,8 +59,10 @@ def reset_tables(spark: SparkSession, specs: dict[str, TableSpec], prefix: str =
     return created
 
 
-def cluster_by_date(df: DataFrame, column: str, name: str, files: int | None = None) -> DataFrame:
-    """Store ``df`` as table ``name`` in ``column`` order and return the stored table.
+def cluster_by_date(df: DataFrame, column: str, name: str | None = None, files: int | None = None,
+                    path: str | None = None) -> DataFrame:
+    """Store ``df`` as table ``name`` (or as Parquet files at ``path``) in
+    ``column`` order and return what was stored, read back.
 
     Rows are range-partitioned on the column and sorted within each file, so
     every file (and row group) covers a narrow, disjoint date range and a
@@ -69,6 +71,11 @@ def cluster_by_date(df: DataFrame, column: str, name: str, files: int | None = N
     spark = df.sparkSession
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = df.repartitionByRange(n, F.col(column).asc_nulls_first()).sortWithinPartitions(column)
+    if path is not None:
+        laid_out.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    if name is None:
+        raise ValueError("give a table name or a path")
     laid_out.write.mode("overwrite").format("parquet").saveAsTable(name)
     return spark.table(name)
 

@@ -143,3 +143,15 @@ def test_clean_integer(logs):
     assert got == {1.0: 90, 2.0: 45, 3.0: -999999, 4.0: 1, 5.0: 10, 6.0: 5, 7.0: 7}
     twice = cleaned.select("ivr_id", clean_integer("d").alias("d"))
     assert sorted(twice.collect()) == sorted(cleaned.collect())
+
+
+def test_boundary_durations(logs):
+    rows = {r["ivr_id"]: r["total_duration"] for r in det.enrich_calls(logs[0], diff="boundary").collect()}
+    # 23:59:59.9 to 00:00:01.1 crosses two second boundaries.
+    assert rows[4.0] == 2 and rows[1.0] == 90
+
+
+def test_summaries_derive_repeats(logs):
+    d = logs[3]
+    assert summary.call_summary(d).count() == 74
+    assert summary.call_summary_per_call(d).count() == 7

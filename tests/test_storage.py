@@ -47,3 +47,14 @@ def test_detail_by_day_prunes_folders(spark):
     expected = ivr_jobs.detail_of(spark, base).where(F.col("calls_start_date_id").between("20250101", "20250107"))
     assert sorted(map(tuple, one_week.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     assert stored.count() == ivr_jobs.detail_of(spark, base).count()
+
+
+def test_cluster_by_date_to_path(spark):
+    import tempfile
+
+    from ivrlake.plans.storage import cluster_by_date
+
+    rows = school_jobs.conform_bootcamp(spark, table_dir("sf0.01")).drop("bad_columns")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/bootcamp"
+    stored = cluster_by_date(rows, "fecha_inicio", path=out, files=4)
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
