@@ -43,7 +43,26 @@ def enrich_calls(calls: DataFrame, keep: list[str] | None = None, diff: str = "e
     )
 
 
-def call_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame, carry: str | None = None) -> DataFrame:
+def _full_join(left: DataFrame, right: DataFrame, cond, split: bool) -> DataFrame:
+    """Full outer join; with ``split``, as inner join plus both unmatched sides.
+
+    The three parts share the two shuffles, and unlike a full outer join each
+    of them is one that adaptive execution can split when a key is skewed
+    (many copies of one call on both sides make a large product).
+    """
+    if not split:
+        return left.join(right, cond, "full")
+    matched = left.join(right, cond, "inner")
+    only_left = left.join(right, cond, "left_anti")
+    only_right = right.join(left, cond, "left_anti")
+    return matched.unionByName(only_left, allowMissingColumns=True).unionByName(only_right, allowMissingColumns=True)
+
+
+SPLIT_JOINS_CONF = "ivrlake.splitDetailJoins"
+
+
+def call_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame, carry: str | None = None,
+                split_joins: bool | None = None) -> DataFrame:
     """Full outer join call -> module -> step, keeping unmatched rows of all three.
 
     Modules join calls on the call id; steps join the *module's* id and
@@ -58,7 +77,15 @@ def call_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame, carry: s
     ``carry`` names a column present in all three inputs (such as a storage
     bucket of the call id); the output then ends with it, taken from whichever
     side the row has.
+
+    ``split_joins`` (default: session setting ``ivrlake.splitDetailJoins``,
+    on unless set to false) writes each full join as an inner join plus the two
+    unmatched sides, so adaptive execution can split a call id with many
+    copies; turn it off where no key is heavily copied to save the extra
+    sort passes.
     """
+    if split_joins is None:
+        split_joins = calls.sparkSession.conf.get(SPLIT_JOINS_CONF, "true").lower() != "false"
     extra = [carry] if carry else []
     c = enrich_calls(calls, extra).select(
         [F.col(x).alias(f"calls_{x}") for x in ENRICHED_COLUMNS] + [F.col(x).alias(f"_c_{x}") for x in extra]
@@ -70,13 +97,11 @@ def call_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame, carry: s
         *STEP_COLUMNS,
         *[F.col(x).alias(f"_s_{x}") for x in extra],
     )
-    cm = c.join(m, c["calls_ivr_id"] == m["_m_ivr_id"], "full").withColumn(
+    cm = _full_join(c, m, c["calls_ivr_id"] == m["_m_ivr_id"], split_joins).withColumn(
         "_k", F.coalesce(F.col("_m_ivr_id"), F.col("calls_ivr_id"))
     )
-    cms = cm.join(
-        s,
-        (cm["_k"] == s["_s_ivr_id"]) & (cm["module_sequece"] == s["_s_module_sequece"]),
-        "full",
+    cms = _full_join(
+        cm, s, (cm["_k"] == s["_s_ivr_id"]) & (cm["module_sequece"] == s["_s_module_sequece"]), split_joins
     )
     return cms.select(
         *[F.col(f"calls_{x}") for x in ENRICHED_COLUMNS],

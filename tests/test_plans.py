@@ -33,9 +33,12 @@ def test_no_python_and_no_products(spark, job):
 
 
 def test_repeat_calls_prunes_and_pushes(spark):
-    df = ivr_jobs.repeat_calls(spark, table_dir("sf0.001"))
-    df.explain("formatted")
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    from ivrlake.operators.repeats import eligible_calls
+    from ivrlake.sources import read_input
+
+    # The eligible calls are materialised before numbering; their scan is the one to check.
+    df = eligible_calls(read_input(spark, table_dir("sf0.001"), "ivr_calls"))
+    plan = _plan(df)
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "phone_number" in scan.split("PushedFilters")[1] and "UNKNOWN" in scan
     schema = scan.split("ReadSchema: ")[1]
