@@ -57,6 +57,7 @@ def test_generated_logs(spark, calls, modules, steps):
     d = det.call_detail(c, m, s)
     got = Counter((r["calls_ivr_id"], r["module_sequece"], r["step_sequence"]) for r in d.collect())
     assert got == brute_detail(calls, modules, steps)
+    assert Counter(map(tuple, d.collect())) == Counter(map(tuple, det.call_detail(c, m, s, split_joins=False).collect()))
     flags = repeats.repeat_calls(c).collect()
     assert sum(r[1] for r in flags) == sum(r[2] for r in flags)
     rep = repeats.repeat_calls(c)
