@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ivrlake.functions import date_id, elapsed_seconds
 from ivrlake.functions.columns import clock_seconds_between
+from ivrlake.operators.skew import hot_threshold, looks_heavy
 
 ENRICHED_COLUMNS = [
     "ivr_id", "phone_number", "ivr_result", "vdn_label", "start_date", "start_date_id",
@@ -44,23 +45,30 @@ def enrich_calls(calls: DataFrame, keep: list[str] | None = None, diff: str = "e
 
 
 def _full_join(left: DataFrame, right: DataFrame, cond, split: bool) -> DataFrame:
-    """Full outer join; with ``split``, as inner join plus both unmatched sides.
+    """Full outer join; with ``split``, as a left outer join plus the unmatched right rows.
 
-    The three parts share the two shuffles, and unlike a full outer join each
-    of them is one that adaptive execution can split when a key is skewed
-    (many copies of one call on both sides make a large product).
+    Both parts shuffle the same two inputs, and unlike a full outer join a left
+    outer join is one that adaptive execution can split when a key of the left
+    side is skewed (a call with very many copies makes a large product).
     """
     if not split:
         return left.join(right, cond, "full")
-    matched = left.join(right, cond, "inner")
-    only_left = left.join(right, cond, "left_anti")
+    kept = left.join(right, cond, "left")
     only_right = right.join(left, cond, "left_anti")
-    return matched.unionByName(only_left, allowMissingColumns=True).unionByName(only_right, allowMissingColumns=True)
+    return kept.unionByName(only_right, allowMissingColumns=True)
 
 
 SPLIT_JOINS_CONF = "ivrlake.splitDetailJoins"
 
 
+def _split_wanted(calls: DataFrame, modules: DataFrame, steps: DataFrame) -> bool:
+    setting = calls.sparkSession.conf.get(SPLIT_JOINS_CONF, "auto").lower()
+    if setting in ("true", "false"):
+        return setting == "true"
+    threshold = hot_threshold(calls.sparkSession)
+    return any(looks_heavy(df, "ivr_id", threshold) for df in (calls, modules, steps))
+
+
 def call_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame, carry: str | None = None,
                 split_joins: bool | None = None) -> DataFrame:
     """Full outer join call -> module -> step, keeping unmatched rows of all three.
@@ -78,14 +86,15 @@ def call_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame, carry: s
     bucket of the call id); the output then ends with it, taken from whichever
     side the row has.
 
-    ``split_joins`` (default: session setting ``ivrlake.splitDetailJoins``,
-    on unless set to false) writes each full join as an inner join plus the two
-    unmatched sides, so adaptive execution can split a call id with many
-    copies; turn it off where no key is heavily copied to save the extra
-    sort passes.
+    ``split_joins`` writes each full join as a left outer join plus the
+    unmatched right rows, so adaptive execution can split a call id with very
+    many copies; it costs one more join per level. By default (session setting
+    ``ivrlake.splitDetailJoins=auto``) it is used when a sample of the call ids
+    of any input shows a key above the hot-key threshold; ``true`` or
+    ``false`` force the choice.
     """
     if split_joins is None:
-        split_joins = calls.sparkSession.conf.get(SPLIT_JOINS_CONF, "true").lower() != "false"
+        split_joins = _split_wanted(calls, modules, steps)
     extra = [carry] if carry else []
     c = enrich_calls(calls, extra).select(
         [F.col(x).alias(f"calls_{x}") for x in ENRICHED_COLUMNS] + [F.col(x).alias(f"_c_{x}") for x in extra]

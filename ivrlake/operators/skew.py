@@ -43,6 +43,17 @@ def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
+def looks_heavy(df: DataFrame, key: str, threshold: int, fraction: float = 0.01, seed: int = 17) -> bool:
+    """Whether some ``key`` value seems to hold more than ``threshold`` rows.
+
+    Counts keys in a ``fraction`` sample of the key column only. The answer
+    picks a plan, never a result, so a sampling miss costs speed, not rows.
+    """
+    sampled = df.select(key).sample(fraction=fraction, seed=seed)
+    top = sampled.groupBy(key).count().agg(F.max("count").alias("m")).collect()[0]["m"]
+    return bool(top) and top / fraction > threshold
+
+
 def join_blocks(rows: DataFrame, blocks: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join rows to their per-(key, range partition) block entry.
 

@@ -39,3 +39,23 @@ def test_hot_split_is_taken(spark):
     cold, hot, n = split_hot(calls.select("phone_number"), ["phone_number"], 100)
     assert hot is not None and n > 100
     assert cold.count() + hot.count() == calls.count()
+
+
+def test_heavy_call_ids_choose_split_joins(spark):
+    from ivrlake.operators.detail import call_detail
+    from ivrlake.operators.skew import looks_heavy
+
+    base = table_dir("sf0.01")
+    calls = read_input(spark, base, "ivr_calls")
+    assert not looks_heavy(calls, "ivr_id", 2_000_000)
+    assert looks_heavy(calls, "ivr_id", 10, fraction=1.0) is False
+    modules = read_input(spark, base, "ivr_modules")
+    assert looks_heavy(modules, "ivr_id", 2, fraction=1.0)
+    spark.conf.set("ivrlake.hotKeyRows", "2")
+    try:
+        split = call_detail(calls, modules, read_input(spark, base, "ivr_steps"))
+        plan = split._jdf.queryExecution().executedPlan().toString()
+        assert "FullOuter" not in plan and "LeftAnti" in plan
+    finally:
+        spark.conf.unset("ivrlake.hotKeyRows")
+    assert_same_rows(split.collect(), duckdb_rows(base, R.BUILD_IVR_DETAIL_SQL), "split detail")
