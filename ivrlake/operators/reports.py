@@ -163,8 +163,24 @@ def transfer_rate_by_day(calls: DataFrame) -> DataFrame:
     return daily.withColumn("transfer_share", F.col("transferred_calls") / F.col("calls"))
 
 
+def step_failures_by_reason(steps: DataFrame) -> DataFrame:
+    """Per step name and error text: failed steps and the distinct calls they hit.
+
+    A step failed when its result, trimmed and in any letter case, is not OK
+    (a NULL result counts as failed). Exact repeated step rows count once; a
+    NULL name or error text is a group of its own.
+    """
+    rows = steps.select("ivr_id", "module_sequece", "step_sequence", "step_name", "step_result",
+                        "step_description_error").distinct()
+    ok = F.upper(F.trim(F.col("step_result"))) == "OK"
+    failed = rows.where(~F.coalesce(ok, F.lit(False)))
+    return failed.groupBy("step_name", "step_description_error").agg(
+        F.count("*").alias("failed_steps"), F.count_distinct("ivr_id").alias("calls")
+    )
+
+
 __all__ = [
     "outage_calls_by_day", "customer_lookup_rate_by_day", "calls_by_segment_language",
     "duration_quantiles_by_vdn", "hot_callers_by_day", "approx_distinct_callers_by_day",
-    "calls_per_customer_document", "first_document", "module_funnel", "transfer_rate_by_day",
+    "calls_per_customer_document", "first_document", "module_funnel", "transfer_rate_by_day", "step_failures_by_reason",
 ]

@@ -161,6 +161,10 @@ def transfer_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
     return reports.transfer_rate_by_day(_calls(spark, base))
 
 
+def step_failures_by_reason(spark: SparkSession, base: str) -> DataFrame:
+    return reports.step_failures_by_reason(read_input(spark, base, "ivr_steps"))
+
+
 def ivr_input_audit(spark: SparkSession, base: str) -> DataFrame:
     """Counts of repeats, conflicts, orphans and missing ends; fails on a schema mismatch."""
     return audit.ivr_input_audit(

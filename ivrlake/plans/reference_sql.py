@@ -383,3 +383,13 @@ SELECT start_date_id, vdn_aggregation, count(*) AS calls, CAST(sum(t) AS BIGINT)
        sum(t) / count(*) AS transfer_share
 FROM per_call GROUP BY 1, 2
 """
+
+STEP_FAILURES_BY_REASON_SQL = """
+WITH rows AS (
+  SELECT DISTINCT ivr_id, module_sequece, step_sequence, step_name, step_result, step_description_error
+  FROM ivr_steps
+)
+SELECT step_name, step_description_error, count(*) AS failed_steps, count(DISTINCT ivr_id) AS calls
+FROM rows WHERE coalesce(upper(trim(step_result)) = 'OK', false) = false
+GROUP BY 1, 2
+"""

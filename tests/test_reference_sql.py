@@ -38,6 +38,7 @@ CASES = [
     ("ivr_input_audit", ivr.ivr_input_audit, R.IVR_INPUT_AUDIT_SQL),
     ("module_funnel", ivr.module_funnel, R.MODULE_FUNNEL_SQL),
     ("transfer_rate_by_day", ivr.transfer_rate_by_day, R.TRANSFER_RATE_BY_DAY_SQL),
+    ("step_failures_by_reason", ivr.step_failures_by_reason, R.STEP_FAILURES_BY_REASON_SQL),
     ("cluster_detail_by_day", ivr.cluster_detail_by_day, R.CLUSTER_DETAIL_BY_DAY_SQL),
     ("conform_alumno", school.conform_alumno, SR.CONFORM_ALUMNO_SQL),
     ("conform_bootcamp", school.conform_bootcamp, SR.CONFORM_BOOTCAMP_SQL),
