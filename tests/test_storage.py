@@ -58,3 +58,24 @@ def test_cluster_by_date_to_path(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/bootcamp"
     stored = cluster_by_date(rows, "fecha_inicio", path=out, files=4)
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+
+
+def test_date_ordered_files_cover_disjoint_ranges(spark):
+    import glob
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from ivrlake.plans.storage import cluster_by_date
+
+    rows = school_jobs.conform_modulo(spark, table_dir("sf0.1")).drop("bad_columns")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/modulo"
+    cluster_by_date(rows, "fecha_inicio", path=out, files=8)
+    ranges = []
+    for f in glob.glob(f"{out}/*.parquet"):
+        col = pq.read_table(f, columns=["fecha_inicio"]).column(0).drop_null()
+        if len(col):
+            ranges.append((min(col.to_pylist()), max(col.to_pylist())))
+    ranges.sort()
+    assert len(ranges) > 1
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
