@@ -179,8 +179,20 @@ def step_failures_by_reason(steps: DataFrame) -> DataFrame:
     )
 
 
+def calls_by_hour_of_day(enriched: DataFrame) -> DataFrame:
+    """Per UTC hour of the start (0-23) and entry-line group: distinct calls and mean duration.
+
+    Exact repeated call rows count once; the mean is over rows with a
+    duration, NULL when there is none.
+    """
+    rows = enriched.distinct()
+    return rows.groupBy(
+        F.hour("start_date").alias("start_hour"), vdn_group("vdn_label").alias("vdn_aggregation")
+    ).agg(F.count_distinct("ivr_id").alias("calls"), F.avg("total_duration").alias("mean_duration"))
+
+
 __all__ = [
     "outage_calls_by_day", "customer_lookup_rate_by_day", "calls_by_segment_language",
     "duration_quantiles_by_vdn", "hot_callers_by_day", "approx_distinct_callers_by_day",
-    "calls_per_customer_document", "first_document", "module_funnel", "transfer_rate_by_day", "step_failures_by_reason",
+    "calls_per_customer_document", "first_document", "module_funnel", "transfer_rate_by_day", "step_failures_by_reason", "calls_by_hour_of_day",
 ]

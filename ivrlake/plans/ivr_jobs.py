@@ -161,6 +161,10 @@ def transfer_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
     return reports.transfer_rate_by_day(_calls(spark, base))
 
 
+def calls_by_hour_of_day(spark: SparkSession, base: str) -> DataFrame:
+    return reports.calls_by_hour_of_day(det.enrich_calls(_calls(spark, base)))
+
+
 def step_failures_by_reason(spark: SparkSession, base: str) -> DataFrame:
     return reports.step_failures_by_reason(read_input(spark, base, "ivr_steps"))
 

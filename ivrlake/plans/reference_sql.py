@@ -393,3 +393,12 @@ SELECT step_name, step_description_error, count(*) AS failed_steps, count(DISTIN
 FROM rows WHERE coalesce(upper(trim(step_result)) = 'OK', false) = false
 GROUP BY 1, 2
 """
+
+CALLS_BY_HOUR_OF_DAY_SQL = f"""
+WITH enriched AS (SELECT DISTINCT * FROM ({ENRICHED_CALLS_SQL}))
+SELECT CAST(hour(start_date AT TIME ZONE 'UTC') AS INTEGER) AS start_hour,
+       CASE WHEN starts_with(vdn_label, 'ATC') THEN 'FRONT' WHEN starts_with(vdn_label, 'TECH') THEN 'TECH'
+            WHEN vdn_label = 'ABSORPTION' THEN 'ABSORPTION' ELSE 'RESTO' END AS vdn_aggregation,
+       count(DISTINCT ivr_id) AS calls, avg(total_duration) AS mean_duration
+FROM enriched GROUP BY 1, 2
+"""

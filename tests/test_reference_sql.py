@@ -39,6 +39,7 @@ CASES = [
     ("module_funnel", ivr.module_funnel, R.MODULE_FUNNEL_SQL),
     ("transfer_rate_by_day", ivr.transfer_rate_by_day, R.TRANSFER_RATE_BY_DAY_SQL),
     ("step_failures_by_reason", ivr.step_failures_by_reason, R.STEP_FAILURES_BY_REASON_SQL),
+    ("calls_by_hour_of_day", ivr.calls_by_hour_of_day, R.CALLS_BY_HOUR_OF_DAY_SQL),
     ("cluster_detail_by_day", ivr.cluster_detail_by_day, R.CLUSTER_DETAIL_BY_DAY_SQL),
     ("conform_alumno", school.conform_alumno, SR.CONFORM_ALUMNO_SQL),
     ("conform_bootcamp", school.conform_bootcamp, SR.CONFORM_BOOTCAMP_SQL),
