@@ -54,14 +54,17 @@ def vdn_aggregation_in_place(spark: SparkSession, base: str) -> DataFrame:
 
 
 def first_document(spark: SparkSession, base: str) -> DataFrame:
+    """Per call group, the document type and number that sort first."""
     return features.first_document(detail_of(spark, base))
 
 
 def first_customer_phone(spark: SparkSession, base: str) -> DataFrame:
+    """Per call group, the step customer phone that sorts first."""
     return features.first_customer_phone(detail_of(spark, base))
 
 
 def first_billing_account(spark: SparkSession, base: str) -> DataFrame:
+    """Per call group, the billing account that sorts first."""
     return features.first_billing_account(detail_of(spark, base))
 
 
@@ -81,26 +84,32 @@ def info_by_dni_flag(spark: SparkSession, base: str) -> DataFrame:
 
 
 def neighbour_calls(spark: SparkSession, base: str) -> DataFrame:
+    """Each call from a known number with the starts of that number's previous and next call."""
     return repeats.neighbour_calls(_calls(spark, base))
 
 
 def repeat_calls(spark: SparkSession, base: str) -> DataFrame:
+    """Per eligible call, whether its previous / next call came within 24 whole hours."""
     return repeats.repeat_calls(_calls(spark, base))
 
 
 def repeat_calls_clock_hours(spark: SparkSession, base: str) -> DataFrame:
+    """As repeat_calls, counting clock-hour boundaries crossed."""
     return repeats.repeat_calls(_calls(spark, base), diff="boundary")
 
 
 def repeat_call_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Contact episodes of each known number (a gap over 24 whole hours starts a new one)."""
     return repeats.repeat_call_episodes(_calls(spark, base))
 
 
 def repeat_call_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per start date, eligible calls, repeat calls and their share."""
     return repeats.repeat_call_rate_by_day(_calls(spark, base))
 
 
 def repeat_call_rate_by_vdn(spark: SparkSession, base: str) -> DataFrame:
+    """Per entry-line group, eligible calls, calls followed within 24 hours and their share."""
     return repeats.repeat_call_rate_by_vdn(_calls(spark, base))
 
 
@@ -126,46 +135,57 @@ def clean_integer_calls(spark: SparkSession, base: str) -> DataFrame:
 
 
 def outage_calls_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per start date id, calls, calls through the mass-outage module and their share."""
     return reports.outage_calls_by_day(detail_of(spark, base))
 
 
 def customer_lookup_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per start date id, calls found by phone, by national id, by either, and that share."""
     return reports.customer_lookup_rate_by_day(detail_of(spark, base))
 
 
 def calls_by_segment_language(spark: SparkSession, base: str) -> DataFrame:
+    """Per date, segment and language, distinct calls and mean duration."""
     return reports.calls_by_segment_language(det.enrich_calls(_calls(spark, base)))
 
 
 def duration_quantiles_by_vdn(spark: SparkSession, base: str) -> DataFrame:
+    """Per entry-line group, call rows and approximate median and 90th percentile duration."""
     return reports.duration_quantiles_by_vdn(det.enrich_calls(_calls(spark, base)))
 
 
 def hot_callers_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, the ten numbers with the most calls."""
     return reports.hot_callers_by_day(_calls(spark, base))
 
 
 def approx_distinct_callers_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, the estimated number of distinct known calling numbers."""
     return reports.approx_distinct_callers_by_day(_calls(spark, base))
 
 
 def calls_per_customer_document(spark: SparkSession, base: str) -> DataFrame:
+    """Per picked customer document, its calls and first and last call start."""
     return reports.calls_per_customer_document(detail_of(spark, base))
 
 
 def module_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per menu position and module, calls that reached it and calls that ended there."""
     return reports.module_funnel(_calls(spark, base), read_input(spark, base, "ivr_modules"))
 
 
 def transfer_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per day and entry-line group, calls, transferred calls and their share."""
     return reports.transfer_rate_by_day(_calls(spark, base))
 
 
 def calls_by_hour_of_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC start hour and entry-line group, distinct calls and mean duration."""
     return reports.calls_by_hour_of_day(det.enrich_calls(_calls(spark, base)))
 
 
 def step_failures_by_reason(spark: SparkSession, base: str) -> DataFrame:
+    """Per step name and error text, failed steps and the calls they hit."""
     return reports.step_failures_by_reason(read_input(spark, base, "ivr_steps"))
 
 
@@ -177,6 +197,7 @@ def ivr_input_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_identity_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Customer identifiers grouped by the steps that link them."""
     return identity.customer_identity_groups(read_input(spark, base, "ivr_steps"))
 
 
