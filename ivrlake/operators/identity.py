@@ -65,10 +65,23 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return edges.groupBy("u").count().where(F.col("count") > 1).limit(1).count() == 0
 
 
-def customer_identity_groups(steps: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each node of the undirected edges (``u``, ``v``) with ``component``, its smallest reachable node.
+
+    Nodes without an edge to another node are absent. The edges are checkpointed in
+    the session's checkpoint folder.
+    """
+    checkpoint_dir(edges.sparkSession)
+    edges = _canonical(edges.where(F.col("u") != F.col("v"))).checkpoint(eager=True)
+    while not _is_star_forest(edges):
+        edges = _canonical(_small_star(_large_star(edges))).checkpoint(eager=True)
+    # Every edge now is (member, smallest member of its component).
+    members = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return members.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def customer_identity_groups(steps: DataFrame) -> DataFrame:
     """One row per identifier: its kind, value, group key and group size."""
-    spark = steps.sparkSession
-    checkpoint_dir(spark)
     nodes_per_row = steps.select(*[_node(k, c).alias(k) for k, c in ID_KINDS])
     names = [k for k, _ in ID_KINDS]
     pairs = []
@@ -78,21 +91,11 @@ def customer_identity_groups(steps: DataFrame, max_rounds: int = 64) -> DataFram
                 nodes_per_row.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
                 .select(F.col(a).alias("u"), F.col(b).alias("v"))
             )
-    edges = _canonical(pairs[0].unionByName(pairs[1]).unionByName(pairs[2])).checkpoint(eager=True)
+    parent = connected_components(pairs[0].unionByName(pairs[1]).unionByName(pairs[2]))
     nodes = (
         nodes_per_row.select(F.explode(F.array(*names)).alias("node")).where(F.col("node").isNotNull()).distinct()
     )
-    rounds = 0
-    while not _is_star_forest(edges):
-        if rounds == max_rounds:
-            raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
-        edges = _canonical(_small_star(_large_star(edges))).checkpoint(eager=True)
-        rounds += 1
-    # Converged: every edge is (member, smallest member of its component).
-    parent = edges.groupBy("u").agg(F.min("v").alias("group_key"))
-    labelled = nodes.join(parent, nodes["node"] == parent["u"], "left").select(
-        "node", F.coalesce("group_key", "node").alias("group_key")
-    )
+    labelled = nodes.join(parent, "node", "left").select("node", F.coalesce("component", "node").alias("group_key"))
     sizes = labelled.groupBy("group_key").agg(F.count("*").alias("group_size"))
     result = labelled.join(sizes, "group_key")
     kind_value = F.split(F.col("node"), ":", 2)
