@@ -28,8 +28,8 @@ from ivrlake.llm.words import Block, blocks
 from ivrlake.session import scratch_path
 
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-#: Text bytes for one share of the counts, and for one round of look-ups.
-SHARE_BYTES, ROUND_BYTES = 48_000_000, 12_000_000
+#: Text bytes for one share of the counts, and for one round of counting or looking up.
+SHARE_BYTES, ROUND_BYTES = 16_000_000, 12_000_000
 #: Added to each count of the unigram baseline.
 ADDED = 0.1
 _HIGH = np.uint64(0xFFFFFFFF00000000)
@@ -76,13 +76,10 @@ def _small(values: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.RecordBatch]:
-    """Pair counts of each batch of texts, one row of arrays per share."""
+    """Pair counts of some texts at a time, one row of arrays per share."""
     bounds = _share_bounds(shares)
-    for batch in batches:
-        found = [_pairs(b) for b in blocks(batch.column(0))]
-        if not found:
-            continue
-        before, token = (np.concatenate(x) for x in zip(*found))
+    for b in (b for batch in batches for b in blocks(batch.column(0), size=ROUND_BYTES)):
+        before, token = _pairs(b)
         before, token, count = _sum_equal(before, token, np.ones(len(token), np.uint64))
         at = np.append(np.searchsorted(before, bounds), len(before))
         rows = []
