@@ -29,7 +29,7 @@ from ivrlake.session import scratch_path
 
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 #: Text bytes for one share of the counts, and for one round of counting or looking up.
-SHARE_BYTES, ROUND_BYTES = 16_000_000, 12_000_000
+SHARE_BYTES, ROUND_BYTES = 16_000_000, 5_000_000
 #: Added to each count of the unigram baseline.
 ADDED = 0.1
 _HIGH = np.uint64(0xFFFFFFFF00000000)

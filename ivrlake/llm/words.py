@@ -57,7 +57,7 @@ class Block:
 
 def blocks(texts: pa.Array, lower: bool = True, size: int | None = None) -> Iterator[Block]:
     """Hash the words of a string column; a null text is an empty one."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_string())
     if not len(texts):
         return
     at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
