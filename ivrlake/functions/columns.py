@@ -111,7 +111,6 @@ def clean_integers(df, columns: list[str], sentinel: int = CLEAN_INTEGER_SENTINE
 def register_clean_integer(spark: SparkSession, sentinel: int = CLEAN_INTEGER_SENTINEL) -> None:
     """Register ``clean_integer(x)`` as a session SQL function; Catalyst inlines its body."""
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION clean_integer(input_value BIGINT) "
-        f"RETURNS BIGINT RETURN CASE WHEN input_value IS NULL THEN {int(sentinel)} "
-        "ELSE input_value END"
+        "CREATE OR REPLACE TEMPORARY FUNCTION clean_integer(x BIGINT) "
+        f"RETURNS BIGINT RETURN coalesce(x, {int(sentinel)})"
     )

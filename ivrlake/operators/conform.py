@@ -17,8 +17,8 @@ from ivrlake.sources.schemas import TableSpec
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 # Accepted text forms: optional surrounding blanks around an optionally signed
 # run of digits, or around a YYYY-MM-DD date.
-INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
-DATE_PATTERN = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2} *$"
+INT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+DATE_PATTERN = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 _WIDTH = re.compile(r"^(char|varchar)\((\d+)\)$")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ivrlake.functions import date_id, lookup_flag, masiva_flag, vdn_group
@@ -148,21 +148,34 @@ def module_funnel(calls: DataFrame, modules: DataFrame) -> DataFrame:
 TRANSFERRED = "TRANSFERRED"
 
 
+def _transfers(calls: DataFrame, group: Column, name: str) -> DataFrame:
+    """Per start date id and group: distinct calls, and those with a row whose result is TRANSFERRED."""
+    per_call = calls.groupBy(date_id("start_date").alias("start_date_id"), group.alias(name), "ivr_id").agg(
+        F.max((F.col("ivr_result") == TRANSFERRED).cast("long")).alias("_t")
+    )
+    return per_call.groupBy("start_date_id", name).agg(
+        F.count("*").alias("calls"), F.coalesce(F.sum("_t"), F.lit(0)).cast("long").alias("transferred_calls")
+    )
+
+
 def transfer_rate_by_day(calls: DataFrame) -> DataFrame:
     """Per start date id and entry-line group: calls, calls transferred to an agent, and the share.
 
-    Calls are distinct ids; a call counts as transferred when any of its rows
-    has the result TRANSFERRED (exact), and under each group its rows carry.
+    A call counts under each group its rows carry.
     """
-    per_call = calls.groupBy(
-        date_id("start_date").alias("start_date_id"), vdn_group("vdn_label").alias("vdn_aggregation"), "ivr_id"
-    ).agg(F.max((F.col("ivr_result") == TRANSFERRED).cast("long")).alias("_t"))
-    daily = per_call.groupBy("start_date_id", "vdn_aggregation").agg(
-        F.count("*").alias("calls"), F.coalesce(F.sum("_t"), F.lit(0)).cast("long").alias("transferred_calls")
-    )
+    daily = _transfers(calls, vdn_group("vdn_label"), "vdn_aggregation")
     return daily.withColumn("transfer_share", F.col("transferred_calls") / F.col("calls"))
 
 
+def transfer_rate_by_segment(calls: DataFrame) -> DataFrame:
+    """Per start date id and customer segment: calls, calls transferred to an agent, and the share.
+
+    A NULL segment is one of its own; a call counts under each segment its rows carry.
+    """
+    daily = _transfers(calls, F.col("customer_segment"), "customer_segment")
+    return daily.withColumn("transfer_rate", F.col("transferred_calls") / F.col("calls"))
+
+
 def step_failures_by_reason(steps: DataFrame) -> DataFrame:
     """Per step name and error text: failed steps and the distinct calls they hit.
 

@@ -21,9 +21,6 @@ from ivrlake.session import checkpoint_dir
 
 HOT_ROWS_CONF = "ivrlake.hotKeyRows"
 DEFAULT_HOT_ROWS = 2_000_000
-# Upper bound on the hot-key list that is broadcast; it holds at most
-# rows / threshold keys, and this cap is checked before broadcasting.
-MAX_HOT_KEYS = 200_000
 
 _POS_BITS = 33
 _POS_MASK = (1 << _POS_BITS) - 1
@@ -86,17 +83,12 @@ def split_hot(df: DataFrame, keys: list[str], threshold: int,
     if materialize:
         checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
-    sizes = df.groupBy(*keys).count().where(F.col("count") > threshold)
-    hot_rows = sizes.limit(MAX_HOT_KEYS + 1).collect()
-    if not hot_rows:
+    checkpoint_dir(spark)
+    sizes = df.groupBy(*keys).count().where(F.col("count") > threshold).checkpoint(eager=True)
+    total = sizes.agg(F.sum("count")).first()[0]
+    if not total:
         return df, None, 0
-    if len(hot_rows) > MAX_HOT_KEYS:
-        raise ValueError(
-            f"more than {MAX_HOT_KEYS} keys exceed {threshold} rows; raise {HOT_ROWS_CONF}"
-        )
-    schema = df.select(*keys).schema
-    hot = F.broadcast(spark.createDataFrame([tuple(r[k] for k in keys) for r in hot_rows], schema))
-    total = sum(r["count"] for r in hot_rows)
+    hot = sizes.select(*[F.col(k).alias(k) for k in keys])
     cold = df.join(hot, _key_match(df, hot, keys), "left_anti")
     hot_df = df.join(hot, _key_match(df, hot, keys), "left_semi")
     return cold, hot_df, total

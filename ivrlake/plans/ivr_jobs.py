@@ -50,7 +50,7 @@ def vdn_aggregation_in_place(spark: SparkSession, base: str) -> DataFrame:
     """Replace the stored detail by its entry-line grouping, computed from that same table."""
     build_ivr_detail(spark, base)
     grouped = features.vdn_aggregation(spark.table(DETAIL_TABLE))
-    return replace_table(grouped, DETAIL_TABLE, reads_itself=True)
+    return replace_table(grouped, DETAIL_TABLE)
 
 
 def first_document(spark: SparkSession, base: str) -> DataFrame:
@@ -179,6 +179,11 @@ def transfer_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
     return reports.transfer_rate_by_day(_calls(spark, base))
 
 
+def transfer_rate_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Per day and customer segment, calls, transferred calls and their share."""
+    return reports.transfer_rate_by_segment(_calls(spark, base))
+
+
 def calls_by_hour_of_day(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC start hour and entry-line group, distinct calls and mean duration."""
     return reports.calls_by_hour_of_day(det.enrich_calls(_calls(spark, base)))

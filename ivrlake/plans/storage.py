@@ -10,27 +10,51 @@ from pyspark.sql import functions as F
 from ivrlake.sources.schemas import SCHOOL_LOAD_ORDER, TableSpec
 
 
-def _exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+#: Table folders written by this process, which it may remove when it replaces them.
+_written: set[str] = set()
 
 
-def replace_table(df: DataFrame, name: str, order_by: list | None = None, reads_itself: bool = False) -> DataFrame:
-    """Create or replace table ``name`` from ``df`` and return the stored table.
+def fresh_location(spark: SparkSession, name: str) -> str:
+    """A new folder for table ``name``, beside the other tables of its database.
 
-    Spark's session catalog cannot overwrite a table that the same query reads.
-    With ``reads_itself`` the rows go to a staging table first; the old table is
-    renamed aside, the staging table takes its name, and only then is the old
-    one dropped, so a failed write leaves the former table whole. (Between the
-    two renames the name is briefly absent: the catalog has no atomic swap.)
+    Data of an earlier session may lie in the table's usual folder without the
+    catalog knowing it; a new folder never meets such data.
+    """
+    database, _, table = name.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    location = f"{home.rstrip('/')}/{table}-{uuid.uuid4().hex}"
+    _written.add(location)
+    return location
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else ""
+
+
+def _remove_if_written_here(spark: SparkSession, location: str) -> None:
+    own = next((w for w in _written if w.split(":", 1)[-1].lstrip("/") == location.split(":", 1)[-1].lstrip("/")), None)
+    if own:
+        path = spark._jvm.org.apache.hadoop.fs.Path(own)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _written.discard(own)
+
+
+def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to a new folder, then let ``name`` point to it; return the stored table.
+
+    A write that fails leaves the former table as it was, and ``df`` may read the
+    table it replaces. (The catalog has no atomic swap: the name is briefly absent.)
     """
     spark = df.sparkSession
-    out = df.orderBy(*order_by) if order_by else df
-    if not reads_itself or not _exists(spark, name):
-        out.write.mode("overwrite").format("parquet").saveAsTable(name)
-        return spark.table(name)
     tag = uuid.uuid4().hex[:12]
     staging, retired = f"{name}__staging_{tag}", f"{name}__retired_{tag}"
-    out.write.mode("error").format("parquet").saveAsTable(staging)
+    writer = df.write.mode("error").format("parquet").option("path", fresh_location(spark, name))
+    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(staging)
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        return spark.table(name)
+    former = _location(spark, name)
     spark.sql(f"ALTER TABLE {name} RENAME TO {retired}")
     try:
         spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
@@ -38,9 +62,15 @@ def replace_table(df: DataFrame, name: str, order_by: list | None = None, reads_
         spark.sql(f"ALTER TABLE {retired} RENAME TO {name}")
         raise
     spark.sql(f"DROP TABLE {retired}")
+    _remove_if_written_here(spark, former)
     return spark.table(name)
 
 
+def replace_table(df: DataFrame, name: str, order_by: list | None = None) -> DataFrame:
+    """Create or replace table ``name`` from ``df``, which may read it, and return the stored table."""
+    return store_table(df.orderBy(*order_by) if order_by else df, name)
+
+
 def _ddl_type(declared: str) -> str:
     return {"int": "INT", "date": "DATE"}.get(declared, declared.upper())
 
@@ -54,7 +84,7 @@ def reset_tables(spark: SparkSession, specs: dict[str, TableSpec], prefix: str =
     for name in order:
         spec = specs[name]
         cols = ", ".join(f"{c} {_ddl_type(t)}" for c, t in spec.columns)
-        spark.sql(f"CREATE TABLE {prefix}{name} ({cols}) USING parquet")
+        spark.sql(f"CREATE TABLE {prefix}{name} ({cols}) USING parquet LOCATION '{fresh_location(spark, prefix + name)}'")
         created.append(f"{prefix}{name}")
     return created
 
@@ -70,14 +100,15 @@ def cluster_by_date(df: DataFrame, column: str, name: str | None = None, files:
     """
     spark = df.sparkSession
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, F.col(column).asc_nulls_first()).sortWithinPartitions(column)
+    # The hash spreads rows of one date, or without a date, over several files.
+    tie = F.xxhash64(*df.columns)
+    laid_out = df.repartitionByRange(n, F.col(column).asc_nulls_first(), tie).sortWithinPartitions(column)
     if path is not None:
         laid_out.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
     if name is None:
         raise ValueError("give a table name or a path")
-    laid_out.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return spark.table(name)
+    return store_table(laid_out, name)
 
 
 def partition_by_day(df: DataFrame, day_column: str, name: str, spread: list[str] | None = None,
@@ -91,5 +122,5 @@ def partition_by_day(df: DataFrame, day_column: str, name: str, spread: list[str
     spark = df.sparkSession
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(day_column).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in (spread or [])]
-    df.repartitionByRange(n, *keys).write.mode("overwrite").format("parquet").partitionBy(day_column).saveAsTable(name)
-    return spark.table(name).select(*df.columns)
+    laid_out = df.repartitionByRange(n, *keys, F.xxhash64(*df.columns))
+    return store_table(laid_out, name, [day_column]).select(*df.columns)

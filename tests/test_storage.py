@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ivrlake.plans import ivr_jobs, school_jobs
-from ivrlake.plans.storage import replace_table
+from ivrlake.plans.storage import cluster_by_date, replace_table
 from tests.conftest import table_dir
 
 
@@ -25,7 +26,7 @@ def test_self_replacement_keeps_rows(spark):
     replaced = ivr_jobs.vdn_aggregation_in_place(spark, base)
     assert replaced.columns == ["calls_ivr_id", "calls_vdn_label", "calls_vdn_aggregation"]
     assert replaced.count() == n
-    again = replace_table(spark.table("ivr_detail"), "ivr_detail", reads_itself=True)
+    again = replace_table(spark.table("ivr_detail"), "ivr_detail")
     assert again.count() == n
     assert not [t for t in spark.catalog.listTables() if "__staging_" in t.name or "__retired_" in t.name]
 
@@ -79,3 +80,24 @@ def test_date_ordered_files_cover_disjoint_ranges(spark):
     ranges.sort()
     assert len(ranges) > 1
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_failed_write_keeps_former_table(spark):
+    replace_table(spark.range(5), "kept_on_failure")
+    with pytest.raises(Exception):
+        replace_table(spark.range(5).select(F.raise_error(F.lit("stop")).cast("long").alias("id")), "kept_on_failure")
+    assert spark.table("kept_on_failure").count() == 5
+
+
+def test_unknown_folder_of_earlier_session_is_left_alone(spark):
+    home = spark.catalog.getDatabase("default").locationUri
+    spark.range(3).write.parquet(f"{home}/met_before")
+    assert replace_table(spark.range(7), "met_before").count() == 7
+    assert replace_table(spark.range(8), "met_before").count() == 8
+    assert spark.read.parquet(f"{home}/met_before").count() == 3
+
+
+def test_rows_without_date_are_spread(spark):
+    rows = spark.range(4000).select("id", F.lit(None).cast("date").alias("day"))
+    stored = cluster_by_date(rows, "day", "undated", files=8)
+    assert stored.select(F.input_file_name()).distinct().count() > 4
