@@ -32,11 +32,16 @@ def _location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"] if rows else ""
 
 
+def remove_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder that this process has written."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _remove_if_written_here(spark: SparkSession, location: str) -> None:
     own = next((w for w in _written if w.split(":", 1)[-1].lstrip("/") == location.split(":", 1)[-1].lstrip("/")), None)
     if own:
-        path = spark._jvm.org.apache.hadoop.fs.Path(own)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_folder(spark, own)
         _written.discard(own)
 
 
