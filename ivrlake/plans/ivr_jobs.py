@@ -2,7 +2,8 @@
 
 Jobs that store a table write it to the session catalog and return the stored
 table read back. Jobs whose input is "the detail" build it from the three raw
-tables in the same plan; the repeat-call jobs read only the calls table, since
+tables in the same plan, or read it from the table named by ``stored`` (such as the
+one that `build_ivr_detail` stores); the repeat-call jobs read only the calls table, since
 every call row reaches the detail with its own id, number, start and label,
 so the eligible calls are the same and the two joins are skipped.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from ivrlake.functions import clean_integers, register_clean_integer
 from ivrlake.operators import audit, detail as det, features, identity, repeats, reports, summary
 from ivrlake.plans.storage import partition_by_day, replace_table
+from ivrlake.session import ensure_utc
 from ivrlake.sources import read_input
 
 DETAIL_TABLE = "ivr_detail"
@@ -24,8 +26,11 @@ def _calls(spark: SparkSession, base: str) -> DataFrame:
     return read_input(spark, base, "ivr_calls")
 
 
-def detail_of(spark: SparkSession, base: str) -> DataFrame:
-    """The flattened detail rows of the three raw call-log tables."""
+def detail_of(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
+    """The flattened detail rows: those of table ``stored``, or built from the three raw tables."""
+    if stored:
+        ensure_utc(spark)
+        return spark.table(stored)
     return det.call_detail(
         _calls(spark, base), read_input(spark, base, "ivr_modules"), read_input(spark, base, "ivr_steps")
     )
@@ -41,9 +46,9 @@ def enrich_calls(spark: SparkSession, base: str) -> DataFrame:
     return det.enrich_calls(_calls(spark, base))
 
 
-def vdn_aggregation(spark: SparkSession, base: str) -> DataFrame:
+def vdn_aggregation(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
     """Entry-line group of every detail row."""
-    return features.vdn_aggregation(detail_of(spark, base))
+    return features.vdn_aggregation(detail_of(spark, base, stored))
 
 
 def vdn_aggregation_in_place(spark: SparkSession, base: str) -> DataFrame:
@@ -53,34 +58,34 @@ def vdn_aggregation_in_place(spark: SparkSession, base: str) -> DataFrame:
     return replace_table(grouped, DETAIL_TABLE)
 
 
-def first_document(spark: SparkSession, base: str) -> DataFrame:
+def first_document(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
     """Per call group, the document type and number that sort first."""
-    return features.first_document(detail_of(spark, base))
+    return features.first_document(detail_of(spark, base, stored))
 
 
-def first_customer_phone(spark: SparkSession, base: str) -> DataFrame:
+def first_customer_phone(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
     """Per call group, the step customer phone that sorts first."""
-    return features.first_customer_phone(detail_of(spark, base))
+    return features.first_customer_phone(detail_of(spark, base, stored))
 
 
-def first_billing_account(spark: SparkSession, base: str) -> DataFrame:
+def first_billing_account(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
     """Per call group, the billing account that sorts first."""
-    return features.first_billing_account(detail_of(spark, base))
+    return features.first_billing_account(detail_of(spark, base, stored))
 
 
-def mass_outage_flag(spark: SparkSession, base: str) -> DataFrame:
+def mass_outage_flag(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
     """Outage flag and per-call row number of every detail row, stored as ``ivr_detail_masiva``."""
-    return replace_table(features.mass_outage_flag(detail_of(spark, base)), "ivr_detail_masiva")
+    return replace_table(features.mass_outage_flag(detail_of(spark, base, stored)), "ivr_detail_masiva")
 
 
-def info_by_phone_flag(spark: SparkSession, base: str) -> DataFrame:
+def info_by_phone_flag(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
     """Phone-lookup flag of every detail row, stored as ``ivr_detail_info_phone``."""
-    return replace_table(features.info_by_phone_flag(detail_of(spark, base)), "ivr_detail_info_phone")
+    return replace_table(features.info_by_phone_flag(detail_of(spark, base, stored)), "ivr_detail_info_phone")
 
 
-def info_by_dni_flag(spark: SparkSession, base: str) -> DataFrame:
+def info_by_dni_flag(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
     """National-id lookup flag of every detail row, stored as ``ivr_detail_info_dni``."""
-    return replace_table(features.info_by_dni_flag(detail_of(spark, base)), "ivr_detail_info_dni")
+    return replace_table(features.info_by_dni_flag(detail_of(spark, base, stored)), "ivr_detail_info_dni")
 
 
 def neighbour_calls(spark: SparkSession, base: str) -> DataFrame:
@@ -113,15 +118,15 @@ def repeat_call_rate_by_vdn(spark: SparkSession, base: str) -> DataFrame:
     return repeats.repeat_call_rate_by_vdn(_calls(spark, base))
 
 
-def build_ivr_summary(spark: SparkSession, base: str) -> DataFrame:
+def build_ivr_summary(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
     """Every combination of a call's rows and feature values, stored as ``ivr_summary`` by id."""
-    rows = summary.call_summary(detail_of(spark, base), repeats.repeat_calls(_calls(spark, base)))
+    rows = summary.call_summary(detail_of(spark, base, stored), repeats.repeat_calls(_calls(spark, base)))
     return replace_table(rows, "ivr_summary", order_by=[F.col("ivr_id").asc_nulls_first()])
 
 
-def build_ivr_summary_per_call(spark: SparkSession, base: str) -> DataFrame:
+def build_ivr_summary_per_call(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
     """One summary row per call, stored as ``ivr_summary_per_call``."""
-    rows = summary.call_summary_per_call(detail_of(spark, base), repeats.repeat_calls(_calls(spark, base)))
+    rows = summary.call_summary_per_call(detail_of(spark, base, stored), repeats.repeat_calls(_calls(spark, base)))
     return replace_table(rows, "ivr_summary_per_call")
 
 
@@ -134,14 +139,14 @@ def clean_integer_calls(spark: SparkSession, base: str) -> DataFrame:
     return clean_integers(det.enrich_calls(_calls(spark, base)), ["total_duration", "steps_module"])
 
 
-def outage_calls_by_day(spark: SparkSession, base: str) -> DataFrame:
+def outage_calls_by_day(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
     """Per start date id, calls, calls through the mass-outage module and their share."""
-    return reports.outage_calls_by_day(detail_of(spark, base))
+    return reports.outage_calls_by_day(detail_of(spark, base, stored))
 
 
-def customer_lookup_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
+def customer_lookup_rate_by_day(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
     """Per start date id, calls found by phone, by national id, by either, and that share."""
-    return reports.customer_lookup_rate_by_day(detail_of(spark, base))
+    return reports.customer_lookup_rate_by_day(detail_of(spark, base, stored))
 
 
 def calls_by_segment_language(spark: SparkSession, base: str) -> DataFrame:
@@ -164,9 +169,9 @@ def approx_distinct_callers_by_day(spark: SparkSession, base: str) -> DataFrame:
     return reports.approx_distinct_callers_by_day(_calls(spark, base))
 
 
-def calls_per_customer_document(spark: SparkSession, base: str) -> DataFrame:
+def calls_per_customer_document(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
     """Per picked customer document, its calls and first and last call start."""
-    return reports.calls_per_customer_document(detail_of(spark, base))
+    return reports.calls_per_customer_document(detail_of(spark, base, stored))
 
 
 def module_funnel(spark: SparkSession, base: str) -> DataFrame:
@@ -206,6 +211,6 @@ def customer_identity_groups(spark: SparkSession, base: str) -> DataFrame:
     return identity.customer_identity_groups(read_input(spark, base, "ivr_steps"))
 
 
-def cluster_detail_by_day(spark: SparkSession, base: str) -> DataFrame:
+def cluster_detail_by_day(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
     """Store the detail with one folder per call start date id, as ``ivr_detail_by_day``."""
-    return partition_by_day(detail_of(spark, base), "calls_start_date_id", "ivr_detail_by_day", spread=["calls_ivr_id"])
+    return partition_by_day(detail_of(spark, base, stored), "calls_start_date_id", "ivr_detail_by_day", spread=["calls_ivr_id"])

@@ -143,18 +143,25 @@ def cluster_modulo_by_start(spark: SparkSession, base: str) -> DataFrame:
     return cluster_by_date(rows, "fecha_inicio", "modulo_by_start")
 
 
-def modulo_by_start_range(
-    spark: SparkSession, base: str, from_date: str = "2024-01-01", to_date: str = "2024-03-31"
-) -> DataFrame:
-    """Course units starting within [from_date, to_date], read from the date-ordered store.
+def starting_between(stored: DataFrame, from_date: str, to_date: str) -> DataFrame:
+    """Rows of a date-ordered store that start within [from_date, to_date].
 
     The range filter is pushed into the Parquet scan, which skips files and
     row groups whose fecha_inicio statistics fall outside it.
     """
-    stored = cluster_modulo_by_start(spark, base)
     return stored.where(F.col("fecha_inicio").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
 
 
+def modulo_by_start_range(
+    spark: SparkSession, base: str, from_date: str = "2024-01-01", to_date: str = "2024-03-31"
+) -> DataFrame:
+    """Store the course units in start-date order and read those starting within the range.
+
+    To read a store that exists, call `starting_between` on table ``modulo_by_start``.
+    """
+    return starting_between(cluster_modulo_by_start(spark, base), from_date, to_date)
+
+
 def assign_alumno_keys(spark: SparkSession, base: str) -> DataFrame:
     rows = keys.assign_surrogate_keys(_staged(spark, base, "alumno"), "alumno_id")
     return rows.withColumn("alumno_id", F.col("alumno_id").cast("int"))

@@ -96,7 +96,7 @@ def reset_tables(spark: SparkSession, specs: dict[str, TableSpec], prefix: str =
 
 def cluster_by_date(df: DataFrame, column: str, name: str | None = None, files: int | None = None,
                     path: str | None = None) -> DataFrame:
-    """Store ``df`` as table ``name`` (or as Parquet files at ``path``) in
+    """Store ``df`` as table ``name`` (or as Parquet files at the new folder ``path``) in
     ``column`` order and return what was stored, read back.
 
     Rows are range-partitioned on the column and sorted within each file, so
@@ -109,7 +109,7 @@ def cluster_by_date(df: DataFrame, column: str, name: str | None = None, files:
     tie = F.xxhash64(*df.columns)
     laid_out = df.repartitionByRange(n, F.col(column).asc_nulls_first(), tie).sortWithinPartitions(column)
     if path is not None:
-        laid_out.write.mode("overwrite").parquet(path)
+        laid_out.write.parquet(path)
         return spark.read.parquet(path)
     if name is None:
         raise ValueError("give a table name or a path")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ivrlake.plans import ivr_jobs, school_jobs
@@ -101,3 +102,29 @@ def test_rows_without_date_are_spread(spark):
     rows = spark.range(4000).select("id", F.lit(None).cast("date").alias("day"))
     stored = cluster_by_date(rows, "day", "undated", files=8)
     assert stored.select(F.input_file_name()).distinct().count() > 4
+
+
+def test_existing_folder_is_not_overwritten(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/kept")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        cluster_by_date(spark.range(5), "id", path=f"{tmp_path}/kept")
+    assert spark.read.parquet(f"{tmp_path}/kept").count() == 3
+
+
+def test_range_read_writes_nothing(spark):
+    created = school_jobs.modulo_by_start_range(spark, table_dir("sf0.001"))
+    files = sorted(spark.table("modulo_by_start").inputFiles())
+    read = school_jobs.starting_between(spark.table("modulo_by_start"), "2024-01-01", "2024-03-31")
+    assert sorted(map(tuple, read.collect()), key=str) == sorted(map(tuple, created.collect()), key=str)
+    assert sorted(spark.table("modulo_by_start").inputFiles()) == files
+
+
+@pytest.mark.parametrize("job", [ivr_jobs.vdn_aggregation, ivr_jobs.first_document, ivr_jobs.info_by_dni_flag,
+                                 ivr_jobs.build_ivr_summary_per_call, ivr_jobs.outage_calls_by_day])
+def test_jobs_read_a_stored_detail(spark, job):
+    base = table_dir("sf0.001")
+    replace_table(ivr_jobs.detail_of(spark, base), "detail_kept")
+    built = sorted(map(tuple, job(spark, base).collect()), key=str)
+    assert sorted(map(tuple, job(spark, base, stored="detail_kept").collect()), key=str) == built
+    replace_table(spark.table("detail_kept").limit(0), "detail_kept")
+    assert job(spark, base, stored="detail_kept").count() == 0
