@@ -24,7 +24,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, choosing one only when none is set.
 
     The cluster names its shared folder in ``spark.checkpoint.dir``. When it is
-    unset (a local session), a folder under the warehouse directory is used.
+    unset, a local session uses a folder under the warehouse directory; a cluster
+    raises an error, since its machines may not share that folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -34,6 +35,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
