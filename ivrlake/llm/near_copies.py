@@ -3,10 +3,12 @@
 Every text becomes a one-permutation MinHash: one hash per shingle, the smallest in
 each bin, and empty bins filled from bins picked by a second hash (optimal
 densification). Documents that agree on a whole band of bins meet in a bucket. Inside
-a bucket only star-shaped pairs are made: each member with the bucket's hub, the member
-that shares most buckets with others, and with one member picked by hash. So pairs grow
-with the members of a bucket, not with their square. Each pair is then confirmed on the
-full shingle sets.
+a bucket star-shaped pairs are made first: each member with the bucket's hub, the member
+that shares most buckets with others, and with one member picked by hash. Each pair is
+then confirmed on the full shingle sets. Buckets whose members are still in different
+groups get further centres, until every two members were compared or are in one group.
+So pairs grow with the members of a bucket, not with their square, unless its members
+are unlike each other.
 
 Texts with equal shingle sets count as one until the end, so mass copies make no pairs.
 A text with fewer words than a shingle has its whole word sequence as its only shingle. A null or
@@ -16,9 +18,11 @@ and A-Z are lower-cased.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ivrlake.llm.words import Block, blocks, mix
@@ -115,26 +119,62 @@ def _sets(texts: pa.Array, words: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate([*values, np.zeros(0, np.int64)])))
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Star-shaped pairs (u > v) of texts that share a band and could be similar enough in size."""
+def _members(texts: DataFrame) -> DataFrame:
+    """Each text with each of its buckets that has other texts too."""
     members = texts.select("id", "n_shingles", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").count().where("count > 1")
-    members = members.join(shared, "band").checkpoint()
+    return members.join(members.groupBy("band").count().where("count > 1"), "band")
+
+
+def _first_centres(members: DataFrame) -> DataFrame:
+    """The hub of each bucket and a member picked by hash."""
     degree = members.groupBy("id").agg(F.sum("count").alias("degree"))
     who = F.struct("id", "n_shingles")
-    centres = members.join(degree, "id").groupBy("band").agg(
+    return members.join(degree, "id").groupBy("band").agg(
         F.max(F.struct("degree", (-F.col("id")).alias("first"), who.alias("who")))["who"].alias("hub"),
         F.min(F.struct(F.xxhash64("id", "band").alias("order"), who.alias("who")))["who"].alias("other"),
     )
-    pairs = members.join(centres, "band").select("id", "n_shingles", F.explode(F.array("hub", "other")).alias("centre"))
+
+
+def _pairs(joined: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u > v) of a text and a ``centre`` that could be similar enough in size."""
     return (
-        pairs.where(F.col("id") != F.col("centre.id"))
+        joined.where(F.col("id") != F.col("centre.id"))
         .select("id", "n_shingles", F.col("centre.id").alias("centre"), F.col("centre.n_shingles").alias("centre_size"))
-        .where(100 * F.least("n_shingles", "centre_size") >= 80 * F.greatest("n_shingles", "centre_size"))
+        .where(100 * F.least("n_shingles", "centre_size") >= percent * F.greatest("n_shingles", "centre_size"))
         .select(F.greatest("id", "centre").alias("u"), F.least("id", "centre").alias("v")).distinct()
     )
 
 
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets that hold several groups, with their ``component``; ``last`` marks the bucket's largest."""
+    members = members.select("band", "id", "n_shingles").join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
+    members = members.withColumn("component", F.coalesce("component", "id"))
+    sizes = members.groupBy("band", "component").count()
+    several = sizes.groupBy("band").agg(F.count("*").alias("n"), F.max(F.struct("count", "component"))["component"].alias("largest")).where("n > 1")
+    return members.join(several, "band").select("band", "id", "n_shingles", "component", (F.col("component") == F.col("largest")).alias("last"))
+
+
+def _link_the_rest(members: DataFrame, groups: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Groups after all members of each bucket were compared, but for those already in one group.
+
+    A centre is compared with all members of other groups and then leaves its bucket. The
+    number of centres doubles each time.
+    """
+    centres = 1
+    while not (members := _unsettled(members, groups).checkpoint()).isEmpty():
+        order = Window.partitionBy("band").orderBy("last", F.xxhash64("id", "band"), "id")
+        chosen = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres).select(
+            "band", F.struct("id", "n_shingles", "component").alias("centre")
+        ).checkpoint()
+        apart = members.join(chosen, "band").where(F.col("component") != F.col("centre.component"))
+        links = confirm(_pairs(apart, percent).checkpoint()).checkpoint()
+        if not links.isEmpty():
+            groups = connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(links))
+        members = members.join(chosen.select("band", F.col("centre.id").alias("id")), ["band", "id"], "left_anti")
+        centres *= 2
+    return groups
+
+
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -156,16 +196,23 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     sketches = docs.select("id", sketch("text").alias("s")).select("id", "s.*").checkpoint()
     shingled = sketches.where("n_shingles > 0")
     first = shingled.groupBy("key1", "key2").agg(F.min("id").alias("id"))
-    pairs = _candidates(shingled.join(first.select("id"), "id").dropDuplicates(["id"])).checkpoint()
-
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-    sets = docs.join(wanted, "id").dropDuplicates(["id"]).select("id", full_set("text").alias("set")).checkpoint()
-    both = pairs.join(sets.select(F.col("id").alias("u"), F.col("set").alias("set_u")), "u").join(
-        sets.select(F.col("id").alias("v"), F.col("set").alias("set_v")), "v"
-    )
-    common = F.size(F.array_intersect("set_u", "set_v"))
-    links = both.where(100 * common >= percent * (F.size("set_u") + F.size("set_v") - common)).select("u", "v")
-    groups = connected_components(links)
+    members = _members(shingled.join(first.select("id"), "id").dropDuplicates(["id"])).checkpoint()
+    centres = _first_centres(members).checkpoint()
+    stars = members.join(centres, "band").select("id", "n_shingles", F.explode(F.array("hub", "other")).alias("centre"))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+        sets = docs.join(wanted, "id").dropDuplicates(["id"]).select("id", full_set("text").alias("set")).checkpoint()
+        both = pairs.join(sets.select(F.col("id").alias("u"), F.col("set").alias("set_u")), "u").join(
+            sets.select(F.col("id").alias("v"), F.col("set").alias("set_v")), "v"
+        )
+        common = F.size(F.array_intersect("set_u", "set_v"))
+        return both.where(100 * common >= percent * (F.size("set_u") + F.size("set_v") - common)).select("u", "v")
+
+    groups = connected_components(confirm(_pairs(stars, percent).checkpoint()))
+    # Two members are settled by the first centres; only larger buckets can hold pairs that weren't compared.
+    rest = members.where("count > 2").join(centres, "band").where((F.col("id") != F.col("hub.id")) & (F.col("id") != F.col("other.id")))
+    groups = _link_the_rest(rest, groups, confirm, percent)
 
     classes = first.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
         "key1", "key2", F.coalesce("component", "id").alias("component")
