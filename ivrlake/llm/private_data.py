@@ -7,11 +7,12 @@ person, in whatever notation, keeps one surrogate throughout the corpus:
 
 - phone and card numbers change digit by digit and keep their punctuation, a phone its
   country code, a card a valid check digit;
-- e-mail addresses move to a reserved domain, IPv4 addresses to a private network;
+- e-mail addresses move to a reserved domain, IPv4 addresses to a private network, and
+  when that is too small to the range reserved for future use or to private IPv6 addresses;
 - names keep their title, get an ending that fits it, and stay in their script.
 
 All surrogates are compared with each other and with the entities of the corpus; where
-two meet, one is drawn again, so distinct entities stay distinct. Everything runs on
+two meet, one is drawn again from a larger range, so distinct entities stay distinct. Everything runs on
 built-in Spark functions.
 
 A null text stays null, and a text without entities stays as it is. Rows, their order
@@ -90,14 +91,14 @@ def _check_digit(digits: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
-def _name(digest: Column, entity: Column) -> Column:
-    """A title with as many made-up names as before, in the same script."""
+def _name(digest: Column, entity: Column, attempt: Column) -> Column:
+    """A title with as many made-up names as before, in the same script; each attempt adds a syllable."""
     words = F.split(entity, " ")
     woman = F.regexp_replace(words[0], r"\.", "").isin(*WOMEN)
     cyrillic = entity.rlike(r"\p{IsCyrillic}")
 
     def made_up(k: Column) -> Column:
-        part = lambda syllables: F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.element_at(F.array(*map(F.lit, syllables)), _number(digest, k * 4 + i, 16) + 1)), ""))
+        part = lambda syllables: F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), attempt + 3), lambda i: F.element_at(F.array(*map(F.lit, syllables)), _number(digest, k * (attempt + 4) + i, 16) + 1)), ""))
         latin = F.concat(part(LATIN), F.when(woman, "na").otherwise("no"))
         return F.when(cyrillic, F.concat(part(CYRILLIC), F.when(woman, "на").otherwise("н"))).otherwise(latin)
 
@@ -107,14 +108,17 @@ def _name(digest: Column, entity: Column) -> Column:
 def _surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
     digest = F.sha2(F.concat_ws("\x00", F.lit(key), kind, entity, attempt.cast("string")), 256)
     size, digits = F.length(entity), "0123456789"
+    ip = lambda first, n: F.concat_ws(".", first, *(_number(digest, F.lit(i), 256).cast("string") for i in range(n)))
     card = F.concat(F.left(entity, F.lit(1)), _random(digest, size - 2, digits))
     return (
         F.when(kind == "email", F.concat(_random(digest, F.least(F.instr(entity, "@") - 1, F.lit(16)), "abcdefghijklmnopqrstuvwxyz"),
                                          F.lit("@"), F.right(digest, F.lit(10)), F.lit(".example.com")))
-        .when(kind == "ip", F.concat_ws(".", F.lit("10"), *(_number(digest, F.lit(i), 256).cast("string") for i in range(3))))
+        .when((kind == "ip") & (attempt < 2), ip(F.lit("10"), 3))
+        .when((kind == "ip") & (attempt < 8), ip((_number(digest, F.lit(3), 15) + 240).cast("string"), 3))
+        .when(kind == "ip", F.concat(F.lit("fd"), F.substr(digest, F.lit(1), F.lit(2)), *(F.concat(F.lit(":"), F.substr(digest, F.lit(3 + 4 * i), F.lit(4))) for i in range(7))))
         .when(kind == "card", F.concat(card, _check_digit(card)))
         .when(kind == "phone", F.concat(F.lit("5"), _random(digest, size - 1, digits)))
-        .otherwise(_name(digest, entity))
+        .otherwise(_name(digest, entity, attempt))
     )
 
 
