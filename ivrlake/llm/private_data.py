@@ -1,8 +1,8 @@
 """Personal data in texts, replaced by surrogates of the same kind.
 
 Found are e-mail addresses, IPv4 addresses, payment card and account numbers of
-13 to 16 digits, phone numbers, and
-names after a title. A surrogate depends on a secret key and the entity, so the same
+13 to 16 digits, phone numbers (with a country code, or as written in North America,
+France, Germany and Spain), and names after a title. A surrogate depends on a secret key and the entity, so the same
 person, in whatever notation, keeps one surrogate throughout the corpus:
 
 - phone and card numbers change digit by digit and keep their punctuation, a phone its
@@ -29,10 +29,24 @@ from ivrlake.session import checkpoint_dir
 # Each pattern first looks at one character, which rules out most places in a text at once.
 EMAIL = r"(?=[A-Za-z0-9])(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9](?:[A-Za-z0-9-]{0,62}\.)+[A-Za-z]{2,24}(?![A-Za-z0-9])"
 IPV4 = r"(?=[0-9])(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"
-CARD = r"(?=[0-9])(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,4}(?![0-9A-Za-z])"
+CARD = r"(?=[0-9])(?<![0-9A-Za-z])[0-9]{4}(?:(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,4}|[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9A-Za-z])"
+#: What isn't around a national number without brackets: more of a number, an amount's sign, a name's or address's parts.
+_ALONE, _ENDS = r"(?<![0-9A-Za-z+_#$€£]|[0-9][.,:-])(?<!ISBN.{0,5})", r"(?![0-9A-Za-z_]|[.,-][0-9])"
+#: French numbers in pairs, German ones with an area code, Spanish ones, and unbroken ones.
+NATIONAL = (
+    rf"(?=0){_ALONE}0[1-9](?:[ .-][0-9]{{2}}){{4}}{_ENDS}"
+    rf"|(?=[0(]){_ALONE}(?:\(0[1-9][0-9]{{1,4}}\) ?|0[1-9][0-9]{{1,4}}(?: ?[/-] ?| ))(?:[0-9]{{6,8}}|[0-9]{{3,4}} [0-9]{{3,5}}|[0-9]{{2}}(?: [0-9]{{2}}){{2,3}}){_ENDS}"
+    rf"|(?=[6-9]){_ALONE}(?<![0-9] )(?:[67][0-9]{{2}}(?: [0-9]{{2}}){{3}}|[89][0-9] [0-9]{{3}} [0-9]{{2}} [0-9]{{2}}|[89][0-9]{{2}}(?: [0-9]{{2}}){{3}}){_ENDS}"
+    rf"|(?=[0-9]){_ALONE}(?:0[1-9][0-9]{{8,10}}|(?<!/)(?!214748364[78]|429496729[56])1?[2-9][0-8][0-9][2-9][0-9]{{6}}){_ENDS}"
+    # Nine digits in a row or by threes are a phone number only after a word that says so.
+    rf"|(?=[6-9])(?<=(?:[Tt]el|[Tt]fno|[Tt]eléfono|[Mm]óvil)[.:]{{0,2}} ?)[6-9][0-9]{{2}} ?[0-9]{{3}} ?[0-9]{{3}}{_ENDS}"
+)
 PHONE = (
     r"(?=[0-9+(])(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
+    r"|(?=\+)(?<![0-9A-Za-z+])\+33[ .-]?(?:\(0\) ?)?[1-9](?:[ .-]?[0-9]{2}){4}(?![0-9A-Za-z])"
+    r"|(?=\+)(?<![0-9A-Za-z+])\+49[ .-]?\(0\) ?[1-9][0-9]{1,4}[ /-]?[0-9]{3,4} ?[0-9]{3,5}(?![0-9A-Za-z])"
     r"|(?=\+)(?<![0-9A-Za-z+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,5}(?![0-9A-Za-z])"
+    rf"|{NATIONAL}"
 )
 #: Titles of men and of women in the languages covered.
 MEN = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
@@ -66,7 +80,7 @@ def _entity(kind: Column, found: Column) -> Column:
     """What all notations of an entity have in common."""
     return (
         F.when(kind == "email", F.lower(found)).when(kind == "ip", found).when(kind == "card", _digits(found))
-        .when(kind == "phone", F.right(_digits(found), F.lit(10))).otherwise(found)
+        .when(kind == "phone", F.right(F.regexp_replace(_digits(F.regexp_replace(found, r"^\+(?:33|34|49)", "")), "^0", ""), F.lit(10))).otherwise(found)
     )
 
 
