@@ -1,7 +1,7 @@
 """Text likelihood under an interpolated, modified Kneser-Ney model of word pairs.
 
 Spark counts the word pairs of the training texts: each task counts its own texts,
-the counts are dealt out by the first word's hash, and each share is merged and
+the counts are dealt out by the hashes of both words, and each share is merged and
 written as sorted hash arrays into the cluster's shared folder. Workers map those
 files into memory to score texts, so no model passes through the driver and no
 worker holds one whole.
@@ -30,6 +30,9 @@ from ivrlake.session import scratch_path
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 #: Text bytes for one share of the counts, and for one round of counting or looking up.
 SHARE_BYTES, ROUND_BYTES = 16_000_000, 5_000_000
+#: Most ranges of first words. More shares than that also split the second words, so the
+#: pairs of a frequent word spread over more shares as the texts grow.
+FIRST_RANGES = 32
 #: Added to each count of the unigram baseline.
 ADDED = 0.1
 _HIGH = np.uint64(0xFFFFFFFF00000000)
@@ -48,6 +51,13 @@ def _pair_key(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return (before & _HIGH) | (token >> _32)
 
 
+def _pair_share(key: np.ndarray, shares: int) -> np.ndarray:
+    """The share of each `_pair_key`: a range of first words and one of second words."""
+    across = -(-shares // FIRST_RANGES)
+    first = (key >> _32) * np.uint64(shares // across) >> _32
+    return (first * np.uint64(across) + ((key & ~_HIGH) * np.uint64(across) >> _32)).astype(np.int64)
+
+
 def _share_bounds(shares: int) -> np.ndarray:
     """Smallest hash of each share: shares are ranges of hashes."""
     return np.array([-(-(k << 64) // shares) for k in range(shares)], np.uint64)
@@ -77,11 +87,13 @@ def _small(values: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.RecordBatch]:
     """Pair counts of some texts at a time, one row of arrays per share."""
-    bounds = _share_bounds(shares)
     for b in (b for batch in batches for b in blocks(batch.column(0), size=ROUND_BYTES)):
         before, token = _pairs(b)
         before, token, count = _sum_equal(before, token, np.ones(len(token), np.uint64))
-        at = np.append(np.searchsorted(before, bounds), len(before))
+        share = _pair_share(_pair_key(before, token), shares)
+        order = np.argsort(share, kind="stable")
+        before, token, count = before[order], token[order], count[order]
+        at = np.searchsorted(share[order], np.arange(shares + 1))
         rows = []
         for k in range(shares):
             part = slice(at[k], at[k + 1])
@@ -178,6 +190,8 @@ def train(texts: DataFrame, text: str = "text") -> PairModel:
     os.makedirs(folder)
     size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shares = max(1, math.ceil(size / SHARE_BYTES))
+    across = math.ceil(shares / FIRST_RANGES)
+    shares = math.ceil(shares / across) * across
     counted = texts.select(F.col(text).cast("string")).mapInArrow(
         lambda batches: _count(batches, shares), "share long, before binary, runs binary, token binary, count binary"
     )
@@ -205,24 +219,26 @@ class Scorer:
         self.words, self.stats, self.pairs, self.counts = map(load, ("words", "stats", "pairs", "counts"))
         self.pair_off, self.word_off = np.array(_discounts(model.pair_often)), np.array(_discounts(model.word_often))
 
-    def look_up(self, wanted: np.ndarray, keys: list, values: list, out: np.ndarray) -> np.ndarray:
-        """Fill out with the values of sorted keys; those not in the model keep zeros."""
-        at = np.append(np.searchsorted(wanted, self.bounds), len(wanted))
+    def look_up(self, wanted: np.ndarray, share: np.ndarray, keys: list, values: list, out: np.ndarray) -> np.ndarray:
+        """Fill out with the values of the wanted keys, each from its share; those not in the model keep zeros."""
+        order = np.argsort(share, kind="stable")
+        at = np.searchsorted(share[order], np.arange(self.model.shares + 1))
         for k in range(self.model.shares):
-            part = wanted[at[k] : at[k + 1]]
+            rows = order[at[k] : at[k + 1]]
+            part = wanted[rows]
             if len(part) and len(keys[k]):
                 place = np.minimum(np.searchsorted(keys[k], part), len(keys[k]) - 1)
                 hit = np.flatnonzero(keys[k][place] == part)
-                out[at[k] + hit] = values[k][place[hit]]
+                out[rows[hit]] = values[k][place[hit]]
         return out
 
     def tokens(self, before: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: whether it is known, and its log10 probability by the baseline and by the model."""
         m = self.model
         words, place = np.unique(np.append(before, token), return_inverse=True)
-        stats = self.look_up(words, self.words, self.stats, np.zeros((len(words), STATS)))
+        stats = self.look_up(words, np.searchsorted(self.bounds, words, "right") - 1, self.words, self.stats, np.zeros((len(words), STATS)))
         keys, pair_place = np.unique(_pair_key(before, token), return_inverse=True)
-        pair = self.look_up(keys, self.pairs, self.counts, np.zeros(len(keys)))[pair_place]
+        pair = self.look_up(keys, _pair_share(keys, max(1, m.shares)), self.pairs, self.counts, np.zeros(len(keys)))[pair_place]
 
         contexts, times = stats[:, 5], stats[:, 4]
         once, twice = m.word_often[:2]
