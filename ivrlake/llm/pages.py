@@ -6,6 +6,11 @@ Elements whose name, class, id or role says that they are menus, headers, footer
 sidebars, notices, adverts, forms or reader comments go as well, which also covers
 hosts with few pages. The article itself is never judged by recurrence: copied articles keep their text.
 
+A form or a class can also mark a wrapper around the whole page, such as "has-sidebar". So
+those marks don't count around the article, which is the article or main element with the
+fewest of them, nor on an element that holds most of the text. Inside the article only whole
+class names mark an element.
+
 A page without an article or main element counts as all article but for the template.
 Blocks are joined by one space, in page order. A null page has an empty text, and a
 page with a null or unreadable address belongs to the host "". Broken or cut-off markup
@@ -16,6 +21,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -38,7 +44,7 @@ _INLINE = frozenset(
 )
 #: Elements that an element of the same kind ends.
 _ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
-_ASIDE = frozenset("nav header footer aside form button select menu dialog head".split()) | _RAW
+_ASIDE = frozenset("nav header footer aside button select menu dialog head".split()) | _RAW
 #: Words in a class, id or role that mark what isn't the article.
 _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice alert popup modal "
@@ -52,8 +58,9 @@ class Element:
     name: str
     start: int  # of its content
     aside: bool
-    article: bool  # it is, or is in, an article
+    article: int  # number of the article that it is or is in, or 0
     first_block: int
+    marks: tuple[int, ...] = ()  # forms and elements with a telling class around it, which may be wrappers
     holds_article: bool = False
 
 
@@ -61,28 +68,30 @@ class Element:
 class Page:
     """Blocks of text, and the hash and block range of each subtree outside the article."""
 
-    blocks: list[tuple[str, bool, bool]]  # text, aside, in an article
+    blocks: list[tuple[str, bool, int, tuple[int, ...]]]  # text, aside, article, marks
     subtrees: list[tuple[int, int, int]]  # hash, first block, end block
+    articles: list[tuple[int, ...]]  # marks around each article; the first entry is for none
+    inner: list[bool]  # for each mark, whether it is inside an article
 
 
-def _is_aside(name: str, attributes: str) -> bool:
-    if name in _ASIDE:
-        return True
+def _is_marked(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether a class, id or role says that the element is beside the article."""
     if not attributes or name in ("html", "body", "article", "main"):
         return False
-    return any(w in _ASIDE_WORDS for n in _NAMES.findall(attributes) for w in _PARTS.findall(n.lower()))
+    split = (lambda n: n.strip("\"'").split()) if in_article else _PARTS.findall
+    return any(w in _ASIDE_WORDS for n in _NAMES.findall(attributes) for w in split(n.lower()))
 
 
 def read_page(source: str) -> Page:
     """Split a page into blocks of text and note its element subtrees."""
-    page, pieces, stack = Page([], []), [], [Element("", 0, False, False, 0)]
+    page, pieces, stack = Page([], [], [()], []), [], [Element("", 0, False, 0, 0)]
     at = 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            page.blocks.append((text, stack[-1].aside, stack[-1].article))
+            page.blocks.append((text, stack[-1].aside, stack[-1].article, stack[-1].marks))
 
     def close(depth: int, end: int) -> None:
         while len(stack) > depth:
@@ -120,9 +129,16 @@ def read_page(source: str) -> Page:
                 if depth and (stack[depth].name == "p" or stack[depth].name == name and name in _ENDS_ITSELF):
                     close(depth, tag.start())
             above = stack[-1]
-            aside = above.aside or _is_aside(name, tag[3])
-            article = not aside and (above.article or name in ("article", "main"))
-            stack.append(Element(name, at, aside, article, len(page.blocks)))
+            marked = _is_marked(name, tag[3], above.article > 0)
+            aside = above.aside or name in _ASIDE or marked and above.article > 0
+            article, marks = 0 if aside else above.article, above.marks
+            if not aside and name in ("article", "main"):
+                article = len(page.articles)
+                page.articles.append(marks)
+            elif not aside and (marked or name == "form"):
+                marks += (len(page.inner),)
+                page.inner.append(above.article > 0)
+            stack.append(Element(name, at, aside, article, len(page.blocks), marks))
     end_block()
     close(1, len(source))
     return page
@@ -133,14 +149,34 @@ def template_hashes(source: str | None) -> list[int]:
     return sorted({h for h, _, _ in read_page(source).subtrees}) if source else []
 
 
+def _main_blocks(page: Page) -> set[int]:
+    """Numbers of the blocks that are the article's or, without one, aren't beside the text."""
+    blocks = {k: b for k, b in enumerate(page.blocks) if not b[1]}
+    size, plain = Counter(), 0
+    for text, _, article, marks in blocks.values():
+        size[article] += len(text)
+        plain += len(text) * (not article and not marks)
+    best = min((a for a in size if a), key=lambda a: (len(page.articles[a]), -size[a]), default=0)
+    if best and page.articles[best] and plain > size[best]:
+        best = 0  # only a sidebar's teasers are articles
+    if best:
+        blocks = {k: b for k, b in blocks.items() if b[2]}
+    held = Counter()
+    for text, _, _, marks in blocks.values():
+        held.update({m: len(text) for m in marks})
+    total = sum(len(b[0]) for b in blocks.values())
+    wrappers = {m for m, n in held.items() if 2 * n > total and (not best or page.inner[m])} | set(page.articles[best])
+    return {k for k, b in blocks.items() if wrappers.issuperset(b[3])}
+
+
 def main_text(source: str | None, template: list[int] | None) -> str:
     """The text left when the template's subtrees and everything beside the article are gone."""
     if not source:
         return ""
     page, template = read_page(source), set(template or ())
+    wanted = _main_blocks(page)
     gone = {k for h, first, end in page.subtrees if h in template for k in range(first, end)}
-    has_article = any(article for _, _, article in page.blocks)
-    return " ".join(t for k, (t, aside, article) in enumerate(page.blocks) if not aside and k not in gone and article >= has_article)
+    return " ".join(page.blocks[k][0] for k in sorted(wanted - gone))
 
 
 @F.arrow_udf(ArrayType(LongType()))
