@@ -9,7 +9,7 @@ hosts with few pages. The article itself is never judged by recurrence: copied a
 A form or a class can also mark a wrapper around the whole page, such as "has-sidebar". So
 those marks don't count around the article, which is the article or main element with the
 fewest of them, nor on an element that holds most of the text. Inside the article only whole
-class names mark an element.
+class names mark an element. A recurring subtree with most of a page's text is no template.
 
 A page without an article or main element counts as all article but for the template.
 Blocks are joined by one space, in page order. A null page has an empty text, and a
@@ -175,8 +175,14 @@ def main_text(source: str | None, template: list[int] | None) -> str:
         return ""
     page, template = read_page(source), set(template or ())
     wanted = _main_blocks(page)
-    gone = {k for h, first, end in page.subtrees if h in template for k in range(first, end)}
-    return " ".join(page.blocks[k][0] for k in sorted(wanted - gone))
+    gone, copied = set(), set()
+    total = sum(len(page.blocks[k][0]) for k in wanted)
+    for h, first, end in page.subtrees:
+        if h in template:
+            part = wanted.intersection(range(first, end))
+            most = 2 * sum(len(page.blocks[k][0]) for k in part) > total
+            (copied if most else gone).update(part)
+    return " ".join(page.blocks[k][0] for k in sorted(wanted - (gone - copied)))
 
 
 @F.arrow_udf(ArrayType(LongType()))
@@ -194,7 +200,7 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html", templ
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     keyed = pages.withColumns({"_host": host, "_page": F.xxhash64(host, source)})
     subtrees = keyed.select("_host", "_page", F.explode(_hashes(source)).alias("_subtree"))
-    template = subtrees.groupBy("_host", "_subtree").count().where(F.col("count") >= template_pages).drop("count")
+    template = subtrees.groupBy("_host", "_subtree").agg(F.countDistinct("_page").alias("n")).where(F.col("n") >= template_pages).drop("n")
     to_delete = subtrees.join(template, ["_host", "_subtree"]).groupBy("_page").agg(F.collect_set("_subtree").alias("_template"))
     return (
         keyed.join(to_delete, "_page", "left").withColumn("text", _texts(source, "_template"))
