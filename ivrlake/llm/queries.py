@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ivrlake.llm import chat, language_model, leaks, mixing, near_copies, pages, private_data, quality, secrets, tokens
+from ivrlake.llm import byte_bpe, chat, language_model, leaks, mixing, near_copies, pages, private_data, quality, secrets, tokens, turn_repair
 
 TOKEN_LIMIT = 2048
 
@@ -29,6 +29,21 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def repair_report(wanted: DataFrame, turns: DataFrame) -> DataFrame:
+    """Repair ``turns`` and report faults, edits and a digest of the repaired turns for each ``wanted`` conversation.
+
+    A wanted conversation without turns has no faults and needs no edits.
+    """
+    repaired = turn_repair.repair_conversations(turns)
+    text = F.array_join(F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    digests = repaired.select("conv_id", *counts, "audit", F.sha2(text, 256).alias("repaired_sha256"))
+    return wanted.join(digests, "conv_id", "left").select(
+        "conv_id", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts), F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts by pattern, and all spans."""
     found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
@@ -45,6 +60,16 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.count_tokens(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary, TOKEN_LIMIT).drop("text")
 
 
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, with digests of their ids and of the text decoded from them."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = byte_bpe.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    return byte_bpe.decode_ids(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with each benchmark item it contains."""
     return leaks.leaked_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Text bytes handled at once; a single longer text is still taken whole.
 BLOCK_BYTES = 2_000_000
@@ -100,3 +101,11 @@ def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool) -
     for i in todo:
         out[i] = int.from_bytes(hashlib.blake2b(padded[start[i] : end[i]].tobytes(), digest_size=8).digest(), "little")
     return out
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` with underscores before it until no column of ``df`` has that name, whatever its letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
