@@ -1,9 +1,10 @@
 """Subword encoding of whole texts by a byte-level tokenizer file, and decoding.
 
-Short texts are encoded by the tokenizer as they are. A long text is cut where a blank
-follows another character: the tokenizer always splits there, so the parts can be encoded in
-parallel. Where a stretch has no such place, the tokenizer's own splitting gives its
-words, and a word that is still too long is halved until its parts are short.
+The tokenizer always splits where white space follows another character, so a text's
+words, each with the white space before it, are encoded on their own, and repeated words
+only once. A long text is cut at such places and its parts are encoded in parallel. Where a
+stretch has none, the tokenizer's own splitting gives its words, and a word that is
+still too long is halved until its parts are short.
 
 The parts of a word are put together as a tree. Two neighbours are joined by encoding
 the last tokens of one with the first of the other again, in a window that grows until
@@ -19,18 +20,22 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
 
-from ivrlake.llm.words import free_name
+from ivrlake.llm.words import blocks, free_name
 from ivrlake.session import checkpoint_dir
 
 #: Characters from which on a text is cut, and that a part has about.
 PART = 32_768
-#: Characters that are encoded at once.
-BLOCK = 500_000
+#: Words a worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
+#: White space that isn't ASCII, or that only some count as such; texts with it are encoded whole.
+_OTHER_SPACE = r"[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
+_IDS = pa.list_(pa.int32())
 _BREAK = re.compile(r"(?<=\S) ")
 _PART = StructType().add("text", StringType()).add("words", ArrayType(StringType())).add("goes_on", BooleanType())
 
@@ -45,9 +50,47 @@ class Coder:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(f"({'|'.join(special)})") if special else None
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+        self._forget()
+
+    def _forget(self) -> None:
+        self.seen: dict[int, int] = {}
+        self.ids, self.end = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _library(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, keys: list[int], words: list[str]) -> None:
+        """Encode words and remember their ids, one after the other in one array."""
+        encoded = self._library(words)
+        self.seen.update(zip(keys, range(len(self.seen), len(self.seen) + len(keys))))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32)])
+        self.end = np.concatenate([self.end, self.end[-1] + np.cumsum([len(e) for e in encoded])])
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; a null text has none."""
+        texts = texts.fill_null("")
+        special = pc.match_substring_regex(texts, _OTHER_SPACE).to_numpy(zero_copy_only=False)
+        out = [pa.array([], _IDS)]
+        for b in blocks(pc.if_else(pa.array(special), "", texts), lower=False, spaces=True):
+            hashes, first, place = np.unique(b.hashes, return_index=True, return_inverse=True)
+            if len(self.seen) > REMEMBERED:
+                self._forget()
+            keys = hashes.tolist()
+            new = [i for i, k in enumerate(keys) if k not in self.seen]
+            if new:
+                self._learn([keys[i] for i in new], [b.data[b.start[f] : b.end[f]].tobytes().decode() for f in first[new]])
+            word = np.fromiter(map(self.seen.__getitem__, keys), np.int64, len(keys))[place]
+            size = self.end[word + 1] - self.end[word]
+            at = np.append(0, np.cumsum(size))
+            ids = self.ids[np.arange(at[-1]) + np.repeat(self.end[word] - at[:-1], size)]
+            out.append(pa.ListArray.from_arrays(pa.array(at[b.word_at], pa.int32()), pa.array(ids)))
+        ids = pa.concat_arrays(out)
+        if special.any():
+            rows = np.arange(len(texts))
+            rows[special] = len(texts) + np.arange(special.sum())
+            ids = pa.concat_arrays([ids, pa.array(self._library(texts.filter(pa.array(special)).to_pylist()), _IDS)]).take(pa.array(rows))
+        return ids
+
     # Cutting.
 
     def cut(self, text: str) -> Iterator[dict]:
@@ -100,10 +143,14 @@ class Coder:
     def word(self, word: str) -> list[int]:
         return [t.id for t in self.tokenizer.model.tokenize(word)]
 
-    def part_ids(self, part: dict) -> list[int]:
-        if part["text"] is not None:
-            return self.encode([part["text"]])[0]
-        return [i for word in part["words"] for i in self.word(word)]
+    def parts(self, parts: pa.StructArray) -> pa.ListArray:
+        """The ids of each part."""
+        texts, words = parts.field("text"), parts.field("words").to_pylist()
+        ids = self.encode(texts)
+        if texts.null_count == 0:
+            return ids
+        apart = [[i for word in w for i in self.word(word)] if w is not None else None for w in words]
+        return pc.if_else(texts.is_null(), pa.array(apart, _IDS), ids)
 
     def joined(self, left: list[int], right: list[int]) -> list[int]:
         """The encoding of a word from those of its two halves."""
@@ -134,7 +181,7 @@ class Coder:
 
 
 class Decoder:
-    """Texts of token ids, put together from the tokens' bytes on whole columns."""
+    """Texts of token ids, put together from the tokens' bytes."""
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
@@ -142,23 +189,19 @@ class Decoder:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
-        raw = [bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t in tokens]
-        self.size = np.array([len(r) for r in raw], np.int64)
-        self.start = np.cumsum(self.size) - self.size
-        self.data = np.frombuffer(b"".join(raw), np.uint8)
+        self.bytes = [bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t in tokens]
 
-    def texts(self, ids: pa.ListArray) -> pa.Array:
-        """Decode lists of ids; bytes that are no valid text become replacement characters."""
-        token = ids.flatten().to_numpy(zero_copy_only=False)
-        rows = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))).astype(np.int64)
-        size = self.size[token]
-        end = np.append(0, np.cumsum(size))
-        data = self.data[np.arange(end[-1]) + np.repeat(self.start[token] - end[:-1], size)].tobytes()
-        at = end[rows]
+    def text(self, ids: list[int]) -> str:
         try:
-            return pa.array([data[a:b].decode() for a, b in zip(at[:-1], at[1:])], pa.string())
+            return b"".join(map(self.bytes.__getitem__, ids)).decode()
         except UnicodeDecodeError:
-            return pa.array([self.tokenizer.decode(row or [], skip_special_tokens=False) for row in ids.to_pylist()], pa.string())
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
+
+    def texts(self, ids: pa.ListArray) -> pa.Array:
+        """Decode lists of ids; bytes that are no valid text become replacement characters."""
+        flat = ids.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array([self.text(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
 
 
 def _read(file: str) -> str:
@@ -180,13 +223,7 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text: str = "text", into
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = Coder(vocabulary)
         for batch in batches:
-            texts, out, start = batch.to_pylist(), [], 0
-            ends = np.cumsum([len(t) for t in texts])
-            while start < len(texts):
-                end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + BLOCK, "right")))
-                out.append(pa.array(coder.encode(texts[start:end]), pa.list_(pa.int32())))
-                start = end
-            yield pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+            yield coder.encode(batch)
 
     @F.arrow_udf(ArrayType(_PART))
     def cut(texts: pa.Array) -> pa.Array:
@@ -198,13 +235,13 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text: str = "text", into
     def encode_part(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = Coder(vocabulary)
         for batch in parts:
-            yield pa.array([coder.part_ids(p) for p in batch.to_pylist()], pa.list_(pa.int32()))
+            yield coder.parts(batch)
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def put_together(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = Coder(vocabulary)
         for batch in texts:
-            yield pa.array([coder.whole(t.as_py()) for t in batch], pa.list_(pa.int32()))
+            yield pa.array([coder.whole(t.as_py()) for t in batch], _IDS)
 
     docs = docs.drop(into) if into != text else docs
     given = F.coalesce(text, F.lit(""))
@@ -229,7 +266,6 @@ def decode_ids(docs: DataFrame, vocabulary_file: str, ids: str = "ids", into: st
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(vocabulary)
         for batch in batches:
-            blocks = [decoder.texts(batch.slice(i, 200)) for i in range(0, len(batch), 200)]
-            yield pa.concat_arrays(blocks) if blocks else pa.array([], pa.string())
+            yield decoder.texts(batch)
 
     return docs.withColumn(into, decode(ids))

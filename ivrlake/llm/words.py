@@ -56,8 +56,12 @@ class Block:
         return np.repeat(np.arange(self.rows), np.diff(self.word_at))
 
 
-def blocks(texts: pa.Array, lower: bool = True, size: int | None = None) -> Iterator[Block]:
-    """Hash the words of a string column; a null text is an empty one."""
+def blocks(texts: pa.Array, lower: bool = True, size: int | None = None, spaces: bool = False) -> Iterator[Block]:
+    """Hash the words of a string column; a null text is an empty one.
+
+    With ``spaces``, each word has the white space before it, and what follows the last word
+    of a text is one more word, so that the words make up the text.
+    """
     texts = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_string())
     if not len(texts):
         return
@@ -66,11 +70,11 @@ def blocks(texts: pa.Array, lower: bool = True, size: int | None = None) -> Iter
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(at, at[first] + (size or BLOCK_BYTES), "right")) - 1)
-        yield _block(first, data[at[first] : at[last]], at[first : last + 1] - at[first], lower)
+        yield _block(first, data[at[first] : at[last]], at[first : last + 1] - at[first], lower, spaces)
         first = last
 
 
-def _block(first: int, data: np.ndarray, text_at: np.ndarray, lower: bool) -> Block:
+def _block(first: int, data: np.ndarray, text_at: np.ndarray, lower: bool, spaces: bool) -> Block:
     # A word starts after white space or where a text starts, and ends likewise.
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~_SPACE[data]
@@ -80,6 +84,9 @@ def _block(first: int, data: np.ndarray, text_at: np.ndarray, lower: bool) -> Bl
     joint = np.unique(joint[inside[joint] & inside[joint - 1]])
     turns = np.flatnonzero(edge)
     start, end = np.sort(np.append(turns[::2], joint)), np.sort(np.append(turns[1::2], joint))
+    if spaces:
+        cuts = np.union1d(end, text_at)
+        start, end = cuts[:-1], cuts[1:]
     return Block(first, data, text_at, start, end, _hashes(data, start, end, lower), np.searchsorted(start, text_at))
 
 

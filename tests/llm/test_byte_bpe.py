@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from ivrlake.llm.byte_bpe import PART, Coder, Decoder, decode_ids, encode_texts
 
+PARTS = pa.struct([("text", pa.string()), ("words", pa.list_(pa.string())), ("goes_on", pa.bool_())])
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 #: Pieces whose neighbours change how they split or merge.
 PIECES = [
     "a", "ab", "the ", "  ", "\n", "'re", "'", "é", "日本", "<|endoftext|>", "<|endo", "1", "12", "====", " ", "\x85", "\x1c", "aaaa", "ing",
-    "\t ", "🙂", "ß", "  \n",
+    "\t ", "\xa0", "\u2003", "🙂", "ß", "  \n",
 ]
 
 
@@ -30,8 +32,8 @@ def test_parts_equal_whole(vocabulary, part):
     for _ in range(2000):
         chosen = rng.sample(PIECES, rng.choice([1, 2, 3, 8]))
         text = "".join(rng.choice(chosen) for _ in range(rng.choice([3, 10, 40])))
-        parts = [{"text": None, "words": None, "goes_on": False, **p} for p in coder.cut(text)]
-        ids = coder.whole([{**p, "ids": coder.part_ids(p)} for p in parts])
+        parts = pa.array([{"text": None, "words": None, "goes_on": False, **p} for p in coder.cut(text)], PARTS)
+        ids = coder.whole([{**p, "ids": i} for p, i in zip(parts.to_pylist(), coder.parts(parts).to_pylist())])
         assert ids == library.encode(text, add_special_tokens=False).ids, text
 
 
@@ -51,8 +53,6 @@ def test_whole_job(spark, vocabulary):
 
 
 def test_decodes_bytes_that_are_no_text(vocabulary):
-    import pyarrow as pa
-
     library = Tokenizer.from_str(vocabulary)
     rows = [[222, 5, 50256], [], [188], [5, 7]]
     assert Decoder(vocabulary).texts(pa.array(rows, pa.list_(pa.int32()))).to_pylist() == [library.decode(r, skip_special_tokens=False) for r in rows]
