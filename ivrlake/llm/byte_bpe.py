@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -31,8 +32,8 @@ from ivrlake.session import checkpoint_dir
 
 #: Characters from which on a text is cut, and that a part has about.
 PART = 32_768
-#: Words a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Words a worker remembers before it starts afresh, and words it encodes at once.
+REMEMBERED, AT_ONCE = 1_000_000, 50_000
 #: White space that isn't ASCII, or that only some count as such; texts with it are encoded whole.
 _OTHER_SPACE = r"[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
 _IDS = pa.list_(pa.int32())
@@ -53,18 +54,27 @@ class Coder:
         self._forget()
 
     def _forget(self) -> None:
-        self.seen: dict[int, int] = {}
+        """Known words by hash, in order, each with the number of its ids in ``ids``."""
+        self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.end = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, keys: list[int], words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode words and remember their ids, one after the other in one array."""
         encoded = self._library(words)
-        self.seen.update(zip(keys, range(len(self.seen), len(self.seen) + len(keys))))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32)])
         self.end = np.concatenate([self.end, self.end[-1] + np.cumsum([len(e) for e in encoded])])
+        known = np.concatenate([self.known, hashes])
+        number = np.concatenate([self.number, np.arange(len(self.known), len(known))])
+        order = np.argsort(known, kind="stable")
+        self.known, self.number = known[order], number[order]
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where known words stand, and which are known."""
+        at = np.minimum(np.searchsorted(self.known, hashes), max(0, len(self.known) - 1))
+        return at, self.known[at] == hashes if len(self.known) else np.zeros(len(hashes), bool)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text has none."""
@@ -73,13 +83,13 @@ class Coder:
         out = [pa.array([], _IDS)]
         for b in blocks(pc.if_else(pa.array(special), "", texts), lower=False, spaces=True):
             hashes, first, place = np.unique(b.hashes, return_index=True, return_inverse=True)
-            if len(self.seen) > REMEMBERED:
+            if len(self.known) > REMEMBERED:
                 self._forget()
-            keys = hashes.tolist()
-            new = [i for i, k in enumerate(keys) if k not in self.seen]
-            if new:
-                self._learn([keys[i] for i in new], [b.data[b.start[f] : b.end[f]].tobytes().decode() for f in first[new]])
-            word = np.fromiter(map(self.seen.__getitem__, keys), np.int64, len(keys))[place]
+            new = np.flatnonzero(~self._places(hashes)[1])
+            for i in range(0, len(new), AT_ONCE):
+                some = new[i : i + AT_ONCE]
+                self._learn(hashes[some], [b.data[b.start[f] : b.end[f]].tobytes().decode() for f in first[some]])
+            word = self.number[self._places(hashes)[0]][place] if len(hashes) else np.zeros(0, np.int64)
             size = self.end[word + 1] - self.end[word]
             at = np.append(0, np.cumsum(size))
             ids = self.ids[np.arange(at[-1]) + np.repeat(self.end[word] - at[:-1], size)]
@@ -204,6 +214,24 @@ class Decoder:
         return pa.array([self.text(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
 
 
+def _slices(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """A few rows at a time, so that a worker holds little besides its input."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.slice(i, rows)
+
+
+@cache
+def _coder(vocabulary: str) -> Coder:
+    """A worker's encoder, which later tasks find with the words it knows."""
+    return Coder(vocabulary)
+
+
+@cache
+def _decoder(vocabulary: str) -> Decoder:
+    return Decoder(vocabulary)
+
+
 def _read(file: str) -> str:
     with open(file, encoding="utf-8") as f:
         return f.read()
@@ -221,27 +249,27 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text: str = "text", into
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = Coder(vocabulary)
-        for batch in batches:
-            yield coder.encode(batch)
+        coder = _coder(vocabulary)
+        for some in _slices(batches):
+            yield coder.encode(some)
 
     @F.arrow_udf(ArrayType(_PART))
     def cut(texts: pa.Array) -> pa.Array:
-        coder = Coder(vocabulary)
+        coder = _coder(vocabulary)
         parts = [[{"text": None, "words": None, "goes_on": False, **p} for p in coder.cut(t)] for t in texts.to_pylist()]
         return pa.array(parts, pa.list_(pa.struct([("text", pa.string()), ("words", pa.list_(pa.string())), ("goes_on", pa.bool_())])))
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode_part(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = Coder(vocabulary)
-        for batch in parts:
-            yield coder.parts(batch)
+        coder = _coder(vocabulary)
+        for some in _slices(parts):
+            yield coder.parts(some)
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def put_together(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = Coder(vocabulary)
-        for batch in texts:
-            yield pa.array([coder.whole(t.as_py()) for t in batch], _IDS)
+        coder = _coder(vocabulary)
+        for some in _slices(texts, 10):
+            yield pa.array([coder.whole(t.as_py()) for t in some], _IDS)
 
     docs = docs.drop(into) if into != text else docs
     given = F.coalesce(text, F.lit(""))
@@ -264,8 +292,8 @@ def decode_ids(docs: DataFrame, vocabulary_file: str, ids: str = "ids", into: st
 
     @F.arrow_udf(StringType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(vocabulary)
-        for batch in batches:
-            yield decoder.texts(batch)
+        decoder = _decoder(vocabulary)
+        for some in _slices(batches):
+            yield decoder.texts(some)
 
     return docs.withColumn(into, decode(ids))
