@@ -54,22 +54,26 @@ def _conform_text(c: Column, width: int, fixed: bool) -> tuple[Column, Column]:
     return F.when(~fails, value), fails
 
 
+def _conform(df: DataFrame, name: str, declared: str) -> tuple[Column, Column]:
+    """A column's conformed value, and whether the staged one does not fit."""
+    c, source = F.col(name), df.schema[name].dataType
+    if declared == "int":
+        return _conform_int(c, source)
+    if declared == "date":
+        return _conform_date(c, source)
+    m = _WIDTH.match(declared)
+    if not m:
+        raise ValueError(f"unsupported declared type {declared!r}")
+    return _conform_text(c, int(m.group(2)), m.group(1) == "char")
+
+
 def conform_table(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Declared columns in declared order, plus ``bad_columns`` (NULL when all fit)."""
-    source = {f.name: f.dataType for f in df.schema.fields}
-    values, failures = [], []
-    for name, declared in spec.columns:
-        c = F.col(name)
-        if declared == "int":
-            v, bad = _conform_int(c, source[name])
-        elif declared == "date":
-            v, bad = _conform_date(c, source[name])
-        else:
-            m = _WIDTH.match(declared)
-            if not m:
-                raise ValueError(f"unsupported declared type {declared!r}")
-            v, bad = _conform_text(c, int(m.group(2)), m.group(1) == "char")
-        values.append(v.alias(name))
-        failures.append(F.when(bad, F.lit(name)))
-    bad_columns = F.concat_ws(",", *failures)
-    return df.select(*values, F.when(bad_columns != "", bad_columns).alias("bad_columns"))
+    conformed = {name: _conform(df, name, declared) for name, declared in spec.columns}
+    bad_columns = F.concat_ws(",", *[F.when(bad, F.lit(name)) for name, (_, bad) in conformed.items()])
+    return df.select(*[v.alias(name) for name, (v, _) in conformed.items()], F.when(bad_columns != "", bad_columns).alias("bad_columns"))
+
+
+def conform_columns(df: DataFrame, spec: TableSpec, *columns: str) -> DataFrame:
+    """Conform only some columns and leave the others as staged; values that don't fit become NULL."""
+    return df.withColumns({name: _conform(df, name, spec.declared(name))[0] for name in columns})

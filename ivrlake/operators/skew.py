@@ -102,10 +102,13 @@ def sequence_by_range(df: DataFrame, keys: list[str], order: list[Column], n_row
     """
     checkpoint_dir(df.sparkSession)
     parts = max(1, math.ceil(n_rows / max(1, threshold)) * 2)
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + order
+    ties = [F.xxhash64(*df.columns), F.col("_row")]
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + order + ties
     seq = (
-        df.repartitionByRange(parts, *sort_cols)
+        df.withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)
+        .drop("_row")
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )

@@ -10,12 +10,14 @@ so the eligible calls are the same and the two joins are skipped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ivrlake.functions import clean_integers, register_clean_integer
-from ivrlake.operators import audit, detail as det, features, identity, repeats, reports, summary
-from ivrlake.plans.storage import partition_by_day, replace_table
+from ivrlake.operators import audit, capacity, customers, delivery, detail as det, features, identity, outages, privacy, repeats, reports, summary
+from ivrlake.plans.storage import partition_by_day, replace_table, store_by_key
 from ivrlake.session import ensure_utc
 from ivrlake.sources import read_input
 
@@ -214,3 +216,59 @@ def customer_identity_groups(spark: SparkSession, base: str) -> DataFrame:
 def cluster_detail_by_day(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
     """Store the detail with one folder per call start date id, as ``ivr_detail_by_day``."""
     return partition_by_day(detail_of(spark, base, stored), "calls_start_date_id", "ivr_detail_by_day", spread=["calls_ivr_id"])
+
+
+def peak_concurrent_calls_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, the most calls under way at one moment, to size the menu's phone lines."""
+    return capacity.peak_concurrent_calls_by_day(_calls(spark, base))
+
+
+def outage_periods(spark: SparkSession, base: str, share: float = 0.2) -> DataFrame:
+    """When each mass outage began and ended, and how many calls and callers it hit."""
+    return outages.outage_periods(_calls(spark, base), read_input(spark, base, "ivr_modules"), share)
+
+
+def pseudonymise_detail(spark: SparkSession, base: str, secret: bytes | str, stored: str | None = None) -> DataFrame:
+    """The detail for analysts, with keyed tokens for phone numbers, documents and accounts."""
+    return privacy.pseudonymise_detail(detail_of(spark, base, stored), secret)
+
+
+def resolve_call_customers(spark: SparkSession, base: str) -> DataFrame:
+    """The customer document behind each call, if need be from other calls of its number."""
+    return customers.resolve_call_customers(_calls(spark, base), read_input(spark, base, "ivr_steps"))
+
+
+def incomplete_calls(spark: SparkSession, base: str) -> DataFrame:
+    """Calls whose delivered modules or steps disagree with the platform's report, to request again."""
+    return delivery.incomplete_calls(
+        _calls(spark, base), read_input(spark, base, "ivr_modules"), read_input(spark, base, "ivr_steps")
+    )
+
+
+def refresh_ivr_tables(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
+    """Store the detail once and refresh the four tables derived from it.
+
+    ``stored`` names a detail table stored earlier, which is then taken as it is. Returns one
+    row per table with its row count and its number of distinct call ids.
+
+    The detail is stored in buckets of the call id, so the summary groups it without another
+    shuffle. Rows without a call all make the same summary row, so one of them is enough.
+    """
+    if stored is None:
+        stored = DETAIL_TABLE
+        store_by_key(detail_of(spark, base), "calls_ivr_id", DETAIL_TABLE)
+    detail = detail_of(spark, base, stored)
+    has_call = F.col("calls_ivr_id").isNotNull()
+    flags = repeats.repeat_calls(detail.where(has_call))
+    combined = summary.call_summary(detail.where(has_call), flags).unionByName(summary.call_summary(detail.where(~has_call).limit(1), flags.limit(0)))
+    tables = {
+        stored: (detail, "calls_ivr_id"),
+        "ivr_detail_masiva": (replace_table(features.mass_outage_flag(detail), "ivr_detail_masiva"), "calls_ivr_id"),
+        "ivr_detail_info_phone": (replace_table(features.info_by_phone_flag(detail), "ivr_detail_info_phone"), "calls_ivr_id"),
+        "ivr_detail_info_dni": (replace_table(features.info_by_dni_flag(detail), "ivr_detail_info_dni"), "calls_ivr_id"),
+        "ivr_summary": (replace_table(combined, "ivr_summary", order_by=[F.col("ivr_id").asc_nulls_first()]), "ivr_id"),
+    }
+    sizes = [
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"), F.count_distinct(id).alias("calls")) for name, (rows, id) in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, sizes)

@@ -218,7 +218,7 @@ WHERE EXISTS (SELECT 1 FROM detail WHERE calls_ivr_id IS NULL)
 BUILD_IVR_SUMMARY_PER_CALL_SQL = f"""
 WITH {_DETAIL_CTES}, {_NEIGHBOURS_CTES},
 rows AS (
-  SELECT {_SUMMARY_SELECT}, {_VDN} AS vdn_aggregation,
+  SELECT {_SUMMARY_SELECT}, calls_vdn_label, {_VDN} AS vdn_aggregation,
          document_type, document_identification, customer_phone, billing_account_id,
          {_MASIVA} AS masiva_lg, {_BY_PHONE} AS info_by_phone_lg, {_BY_DNI} AS info_by_dni_lg
   FROM detail WHERE calls_ivr_id IS NOT NULL
@@ -228,7 +228,7 @@ latest AS (
     SELECT ivr_id, phone_number, ivr_result, vdn_aggregation, start_date, end_date, total_duration,
            customer_segment, ivr_language, steps_module, module_aggregation,
            row_number() OVER (PARTITION BY ivr_id ORDER BY end_date DESC NULLS LAST,
-             phone_number NULLS FIRST, ivr_result NULLS FIRST, vdn_aggregation NULLS FIRST,
+             phone_number NULLS FIRST, ivr_result NULLS FIRST, calls_vdn_label NULLS FIRST,
              start_date NULLS FIRST, end_date NULLS FIRST, total_duration NULLS FIRST,
              customer_segment NULLS FIRST, ivr_language NULLS FIRST, steps_module NULLS FIRST,
              module_aggregation NULLS FIRST) AS rn
@@ -402,3 +402,85 @@ SELECT CAST(hour(start_date AT TIME ZONE 'UTC') AS INTEGER) AS start_hour,
        count(DISTINCT ivr_id) AS calls, avg(total_duration) AS mean_duration
 FROM enriched GROUP BY 1, 2
 """
+
+PEAK_CONCURRENT_CALLS_BY_DAY_SQL = """
+WITH picked AS (
+  SELECT start_date AT TIME ZONE 'UTC' AS s, end_date AT TIME ZONE 'UTC' AS e,
+         row_number() OVER (PARTITION BY ivr_id ORDER BY end_date DESC NULLS LAST, start_date) AS rn
+  FROM ivr_calls
+),
+live AS (SELECT s, e FROM picked WHERE rn = 1 AND e > s),
+moments AS (  -- the number of calls grows only when one starts; a day may begin with its peak
+  SELECT s AS t FROM live
+  UNION SELECT unnest(generate_series(date_trunc('day', s) + INTERVAL 1 DAY, e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) FROM live
+),
+counted AS (SELECT t, count(*) AS n FROM moments JOIN live ON s <= t AND t < e GROUP BY t),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY date_trunc('day', t) ORDER BY n DESC, t) AS rn FROM counted)
+SELECT strftime(t, '%Y%m%d') AS date_id, n AS peak_calls, t AS peak_at FROM ranked WHERE rn = 1
+"""
+
+OUTAGE_PERIODS_SQL = """
+WITH hit AS (SELECT DISTINCT ivr_id FROM ivr_modules WHERE module_name = 'AVERIA_MASIVA'),
+starts AS (
+  SELECT ivr_id, phone_number, date_trunc('hour', start_date AT TIME ZONE 'UTC') AS hour, ivr_id IN (SELECT ivr_id FROM hit) AS affected
+  FROM ivr_calls
+),
+outage AS (
+  SELECT hour FROM starts GROUP BY hour
+  HAVING count(DISTINCT ivr_id) FILTER (affected) / count(DISTINCT ivr_id) >= 0.2::DOUBLE
+),
+periods AS (
+  SELECT min(hour) AS period_start, max(hour) + INTERVAL 1 HOUR AS period_end
+  FROM (SELECT hour, hour - INTERVAL 1 HOUR * row_number() OVER (ORDER BY hour) AS run FROM outage) GROUP BY run
+)
+SELECT period_start, period_end, count(DISTINCT ivr_id) AS calls, count(DISTINCT ivr_id) FILTER (affected) AS affected_calls,
+       count(DISTINCT phone_number) FILTER (affected AND phone_number <> 'UNKNOWN') AS affected_numbers
+FROM periods JOIN starts ON hour >= period_start AND hour < period_end GROUP BY 1, 2
+"""
+
+RESOLVE_CALL_CUSTOMERS_SQL = """
+WITH own AS (
+  SELECT ivr_id, min(document_identification) AS doc FROM ivr_steps WHERE document_identification <> 'UNKNOWN' GROUP BY 1
+),
+each AS (
+  SELECT c.ivr_id, c.number, own.doc
+  FROM (SELECT ivr_id, min(phone_number) FILTER (phone_number <> 'UNKNOWN') AS number FROM ivr_calls GROUP BY 1) c
+  LEFT JOIN own USING (ivr_id)
+),
+usual AS (
+  SELECT number, doc, row_number() OVER (PARTITION BY number ORDER BY count(*) DESC, doc) AS rn
+  FROM each WHERE doc IS NOT NULL AND number IS NOT NULL GROUP BY number, doc
+)
+SELECT e.ivr_id, coalesce(e.doc, u.doc) AS document_identification,
+       CASE WHEN e.doc IS NOT NULL THEN 'call' WHEN u.doc IS NOT NULL THEN 'number' END AS source
+FROM each e LEFT JOIN usual u ON u.number = e.number AND u.rn = 1
+"""
+
+INCOMPLETE_CALLS_SQL = """
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY ivr_id ORDER BY end_date DESC NULLS LAST, phone_number NULLS FIRST, ivr_result NULLS FIRST,
+    vdn_label NULLS FIRST, start_date NULLS FIRST, customer_segment NULLS FIRST, ivr_language NULLS FIRST, steps_module NULLS FIRST,
+    module_aggregation NULLS FIRST) AS rn
+  FROM ivr_calls
+),
+steps AS (SELECT ivr_id, count(*) AS n FROM (SELECT DISTINCT ivr_id, module_sequece, step_sequence FROM ivr_steps) GROUP BY 1),
+modules AS (
+  SELECT ivr_id, string_agg(coalesce(module_name, 'NONE'), ',' ORDER BY module_sequece) AS names
+  FROM (SELECT DISTINCT ivr_id, module_sequece, module_name FROM ivr_modules) GROUP BY 1
+)
+SELECT l.ivr_id, l.steps_module AS reported_steps, coalesce(s.n, 0) AS delivered_steps,
+       l.module_aggregation AS reported_modules, m.names AS delivered_modules
+FROM latest l LEFT JOIN steps s USING (ivr_id) LEFT JOIN modules m USING (ivr_id)
+WHERE l.rn = 1 AND (l.steps_module <> coalesce(s.n, 0) OR l.module_aggregation IS DISTINCT FROM m.names)
+"""
+
+
+def _size(name: str, rows: str, id: str = "calls_ivr_id") -> str:
+    return f"SELECT '{name}' AS table_name, count(*) AS rows, count(DISTINCT {id}) AS calls FROM ({rows})"
+
+
+REFRESH_IVR_TABLES_SQL = " UNION ALL ".join([
+    _size("ivr_detail", BUILD_IVR_DETAIL_SQL), _size("ivr_detail_masiva", MASS_OUTAGE_FLAG_SQL),
+    _size("ivr_detail_info_phone", INFO_BY_PHONE_FLAG_SQL), _size("ivr_detail_info_dni", INFO_BY_DNI_FLAG_SQL),
+    _size("ivr_summary", BUILD_IVR_SUMMARY_SQL, "ivr_id"),
+])

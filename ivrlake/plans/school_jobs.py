@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ivrlake.operators import conform, integrity, keys
+from ivrlake.operators import conform, integrity, keys, planning
 from ivrlake.plans.storage import cluster_by_date, replace_table, reset_tables
 from ivrlake.sources import SCHOOL_SPECS, read_input
 from ivrlake.sources.schemas import SCHOOL_LOAD_ORDER
@@ -172,6 +172,16 @@ def assign_enrolment_keys(spark: SparkSession, base: str) -> DataFrame:
     return rows.select(*[F.col(c).cast("int").alias(c) for c in rows.columns])
 
 
+def bootcamp_overview(spark: SparkSession, base: str) -> DataFrame:
+    """One line per course: dates, enrolled students, units, classes and teachers."""
+    courses = conform.conform_columns(_staged(spark, base, "bootcamp"), SCHOOL_SPECS["bootcamp"], "fecha_inicio", "fecha_terminacion")
+    units = conform.conform_columns(_staged(spark, base, "modulo"), SCHOOL_SPECS["modulo"], "numero_clases")
+    return planning.bootcamp_overview(
+        courses.withColumn("nombre_bootcamp", F.rtrim("nombre_bootcamp")), _staged(spark, base, "bootcamp_alumno"),
+        _staged(spark, base, "alumno"), _staged(spark, base, "bootcamp_modulo"), units, _staged(spark, base, "profesor"),
+    )
+
+
 def _as_text(c) -> F.Column:
     return F.col(c).cast("string")
 

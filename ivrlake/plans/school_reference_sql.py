@@ -140,3 +140,20 @@ AUDIT_SCHOOL_TABLES_SQL = " UNION ALL ".join(
        f"SELECT 'fk_syllabus_bootcamp', CAST(btc_mod_id AS VARCHAR), CAST(1 AS BIGINT) FROM ({FK_SYLLABUS_BOOTCAMP_SQL})",
        f"SELECT 'fk_syllabus_modulo', CAST(btc_mod_id AS VARCHAR), CAST(1 AS BIGINT) FROM ({FK_SYLLABUS_MODULO_SQL})"]
 )
+
+BOOTCAMP_OVERVIEW_SQL = f"""
+WITH dates AS (SELECT bootcamp_id, fecha_inicio, fecha_terminacion FROM ({conform_sql("bootcamp")})),
+classes AS (SELECT modulo_id, numero_clases FROM ({conform_sql("modulo")})),
+lessons AS (
+  SELECT DISTINCT l.bootcamp_id, m.modulo_id, m.profesor_id FROM bootcamp_modulo l JOIN modulo m ON m.modulo_id = l.modulo_id
+)
+SELECT b.bootcamp_id, rtrim(b.nombre_bootcamp, ' ') AS nombre_bootcamp, d.fecha_inicio, d.fecha_terminacion,
+  (SELECT count(DISTINCT e.alumno_id) FROM bootcamp_alumno e
+   WHERE e.bootcamp_id = b.bootcamp_id AND e.alumno_id IN (SELECT alumno_id FROM alumno WHERE alumno_id IS NOT NULL)) AS students,
+  (SELECT count(*) FROM lessons l WHERE l.bootcamp_id = b.bootcamp_id) AS units,
+  (SELECT CAST(coalesce(sum(c.numero_clases), 0) AS BIGINT) FROM lessons l JOIN classes c ON c.modulo_id = l.modulo_id
+   WHERE l.bootcamp_id = b.bootcamp_id) AS classes,
+  (SELECT count(DISTINCT l.profesor_id) FROM lessons l
+   WHERE l.bootcamp_id = b.bootcamp_id AND l.profesor_id IN (SELECT profesor_id FROM profesor)) AS teachers
+FROM bootcamp b JOIN dates d ON d.bootcamp_id = b.bootcamp_id
+"""

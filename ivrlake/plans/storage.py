@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,9 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return location
 
 
-def _location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else ""
+def _described(spark: SparkSession, name: str, what: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == what).collect()
+    return rows[-1]["data_type"] if rows else ""
 
 
 def remove_folder(spark: SparkSession, location: str) -> None:
@@ -45,29 +46,50 @@ def _remove_if_written_here(spark: SparkSession, location: str) -> None:
         _written.discard(own)
 
 
-def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to a new folder, then let ``name`` point to it; return the stored table.
+def _version_of(spark: SparkSession, name: str) -> str | None:
+    """The stored version that the view ``name`` shows, if `store_table` made that view."""
+    found = re.search(rf"\S*{re.escape(name.rpartition('.')[2])}__[0-9a-f]{{12}}", _described(spark, name, "View Text"))
+    return found[0] if found else None
 
-    A write that fails leaves the former table as it was, and ``df`` may read the
-    table it replaces. (The catalog has no atomic swap: the name is briefly absent.)
+
+def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None, bucket_by: tuple[int, str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version of table ``name`` and switch to it; return the stored table.
+
+    Each version is a table of its own, and ``name`` is a view of the current one. Changing
+    what the view shows is one step in the catalog, so a job that stops at any point leaves
+    the former version or the new one under the name, whole. ``df`` may read the
+    table it replaces. The former version goes after the switch.
+
+    If ``name`` is still a plain table, made by other means, it is kept as the former
+    version; only then is the name absent for a moment.
     """
     spark = df.sparkSession
-    tag = uuid.uuid4().hex[:12]
-    staging, retired = f"{name}__staging_{tag}", f"{name}__retired_{tag}"
+    version = f"{name}__{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("error").format("parquet").option("path", fresh_location(spark, name))
-    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(staging)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        writer = writer.bucketBy(*bucket_by).sortBy(bucket_by[1])
+    writer.saveAsTable(version)
+    content = f"SELECT * FROM {version}"
     if not spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        spark.sql(f"CREATE VIEW {name} AS {content}")
         return spark.table(name)
-    former = _location(spark, name)
-    spark.sql(f"ALTER TABLE {name} RENAME TO {retired}")
-    try:
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    except Exception:
-        spark.sql(f"ALTER TABLE {retired} RENAME TO {name}")
-        raise
-    spark.sql(f"DROP TABLE {retired}")
-    _remove_if_written_here(spark, former)
+    if _described(spark, name, "Type") == "VIEW":
+        former = _version_of(spark, name)
+        spark.sql(f"ALTER VIEW {name} AS {content}")
+    else:
+        former = f"{name}__{uuid.uuid4().hex[:12]}"
+        spark.sql(f"ALTER TABLE {name} RENAME TO {former}")
+        try:
+            spark.sql(f"CREATE VIEW {name} AS {content}")
+        except Exception:
+            spark.sql(f"ALTER TABLE {former} RENAME TO {name}")
+            raise
+    if former and spark.catalog.tableExists(former):
+        location = _described(spark, former, "Location")
+        spark.sql(f"DROP TABLE {former}")
+        _remove_if_written_here(spark, location)
     return spark.table(name)
 
 
@@ -76,6 +98,18 @@ def replace_table(df: DataFrame, name: str, order_by: list | None = None) -> Dat
     return store_table(df.orderBy(*order_by) if order_by else df, name)
 
 
+def store_by_key(df: DataFrame, key: str, name: str, buckets: int | None = None) -> DataFrame:
+    """Store ``df`` as table ``name`` in buckets of ``key``, sorted by it.
+
+    Grouping or joining the stored table by ``key`` needs no shuffle. Rows without a key
+    all belong to one bucket; they are written by many tasks, in files of their own,
+    which a filter on the key skips.
+    """
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*df.columns))
+    return store_table(df.repartition(n, F.pmod(F.hash(key), F.lit(n)), spread), name, bucket_by=(n, key))
+
+
 def _ddl_type(declared: str) -> str:
     return {"int": "INT", "date": "DATE"}.get(declared, declared.upper())
 

@@ -41,6 +41,12 @@ CASES = [
     ("step_failures_by_reason", ivr.step_failures_by_reason, R.STEP_FAILURES_BY_REASON_SQL),
     ("calls_by_hour_of_day", ivr.calls_by_hour_of_day, R.CALLS_BY_HOUR_OF_DAY_SQL),
     ("cluster_detail_by_day", ivr.cluster_detail_by_day, R.CLUSTER_DETAIL_BY_DAY_SQL),
+    ("peak_concurrent_calls_by_day", ivr.peak_concurrent_calls_by_day, R.PEAK_CONCURRENT_CALLS_BY_DAY_SQL),
+    ("outage_periods", ivr.outage_periods, R.OUTAGE_PERIODS_SQL),
+    ("resolve_call_customers", ivr.resolve_call_customers, R.RESOLVE_CALL_CUSTOMERS_SQL),
+    ("incomplete_calls", ivr.incomplete_calls, R.INCOMPLETE_CALLS_SQL),
+    ("refresh_ivr_tables", ivr.refresh_ivr_tables, R.REFRESH_IVR_TABLES_SQL),
+    ("bootcamp_overview", school.bootcamp_overview, SR.BOOTCAMP_OVERVIEW_SQL),
     ("conform_alumno", school.conform_alumno, SR.CONFORM_ALUMNO_SQL),
     ("conform_bootcamp", school.conform_bootcamp, SR.CONFORM_BOOTCAMP_SQL),
     ("conform_profesor", school.conform_profesor, SR.CONFORM_PROFESOR_SQL),

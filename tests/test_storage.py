@@ -29,7 +29,7 @@ def test_self_replacement_keeps_rows(spark):
     assert replaced.count() == n
     again = replace_table(spark.table("ivr_detail"), "ivr_detail")
     assert again.count() == n
-    assert not [t for t in spark.catalog.listTables() if "__staging_" in t.name or "__retired_" in t.name]
+    assert len([t for t in spark.catalog.listTables() if t.name.startswith("ivr_detail__")]) == 1
 
 
 def test_date_ordered_store_pushes_range(spark):
@@ -128,3 +128,42 @@ def test_jobs_read_a_stored_detail(spark, job):
     assert sorted(map(tuple, job(spark, base, stored="detail_kept").collect()), key=str) == built
     replace_table(spark.table("detail_kept").limit(0), "detail_kept")
     assert job(spark, base, stored="detail_kept").count() == 0
+
+
+@pytest.mark.parametrize("stop_at", ["ALTER VIEW", "DROP TABLE"])
+def test_a_stop_leaves_one_whole_version(spark, monkeypatch, stop_at):
+    replace_table(spark.range(5), "stopped")
+    run = type(spark).sql
+
+    def stopping(self, query, *args, **options):
+        if query.startswith(stop_at):
+            raise KeyboardInterrupt
+        return run(self, query, *args, **options)
+
+    monkeypatch.setattr(type(spark), "sql", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        replace_table(spark.range(7).withColumn("more", F.lit("x")), "stopped")
+    monkeypatch.undo()
+    assert spark.table("stopped").count() == (5 if stop_at == "ALTER VIEW" else 7)
+    assert replace_table(spark.table("stopped").limit(2), "stopped").count() == 2
+
+
+def test_a_plain_table_is_replaced(spark):
+    spark.range(4).write.saveAsTable("plain")
+    assert replace_table(spark.table("plain").where("id > 1"), "plain").count() == 2
+    assert spark.table("plain").count() == 2
+
+
+def test_refresh_keeps_tables_in_step(spark):
+    base = table_dir("sf0.001")
+    first = sorted(map(tuple, ivr_jobs.refresh_ivr_tables(spark, base).collect()))
+    assert len({calls for _, _, calls in first}) == 1 and len({rows for name, rows, _ in first if name != "ivr_summary"}) == 1
+    assert sorted(map(tuple, ivr_jobs.refresh_ivr_tables(spark, base).collect())) == first
+    assert sorted(map(tuple, ivr_jobs.refresh_ivr_tables(spark, base, stored="ivr_detail").collect())) == first
+    assert len(spark.table("ivr_detail").columns) == 26
+
+
+def test_stored_detail_groups_without_shuffle(spark):
+    ivr_jobs.refresh_ivr_tables(spark, table_dir("sf0.001"))
+    by_call = spark.table("ivr_detail").groupBy("calls_ivr_id").agg(F.max("module_sequece"))
+    assert "Exchange" not in _plan(by_call)
