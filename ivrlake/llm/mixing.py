@@ -4,9 +4,10 @@ A source's weight is its share of all words raised to an exponent between 0 (all
 sources alike) and 1 (as they are). Bisection finds the largest exponent that reaches
 the wanted evenness: the entropy of the weights as a share of its maximum, or a limit
 on how often a source may be repeated. The budget of the mix, in words, is then spent
-block by block: a source's documents are dealt into blocks, each pass over the source
-takes its blocks in a new random order, and the last pass ends where the source's part
-of the budget does. The order depends on ids and the seed only.
+block by block: a source's documents are dealt into blocks at random, each pass over the
+source takes its blocks in another order and shuffles each, and the last pass ends where
+the source's part of the budget does. Every source is stretched over the whole run, so the
+weights hold in each stretch of it. The order depends on ids and the seed only.
 
 By default the budget is the smallest that uses every document at least once. Rows with
 a null source form a source of their own. Documents without words weigh nothing and are
@@ -97,8 +98,9 @@ def mix_sources(
 ) -> DataFrame:
     """The documents of the mix: all columns of ``docs`` plus ``epoch`` and ``mix_order``.
 
-    A document stands once for each pass that takes it. Sorting by ``epoch`` and
-    ``mix_order`` gives the training order. ``choice`` goes to `choose_mix`.
+    A document stands once for each pass that takes it; ``epoch`` is the number of that pass over
+    its source. Sorting by ``mix_order`` gives the training order. Columns of ``docs`` with
+    these two names are replaced. ``choice`` goes to `choose_mix`.
     """
     checkpoint_dir(docs.sparkSession)
     key = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
@@ -114,7 +116,7 @@ def mix_sources(
     passes = F.when(F.abs(passes - near) < 1e-6, near).otherwise(passes)
     plan = _sized(sources.select(
         "_source", F.floor(passes).alias("_full"), ((passes - F.floor(passes)) * F.col("words")).alias("_rest"),
-        F.ceil(F.greatest(F.col("words"), F.lit(1)) / BLOCK_WORDS).alias("_blocks"),
+        F.ceil(F.greatest(F.col("words"), F.lit(1)) / BLOCK_WORDS).alias("_blocks"), passes.alias("_passes"),
     ).checkpoint())
     block = F.pmod(F.xxhash64("_spread"), F.col("_blocks"))
 
@@ -137,10 +139,16 @@ def mix_sources(
     ).checkpoint())
 
     taken = F.col("_full") + F.when(F.col("_spread") <= F.col("_until"), 1).otherwise(0)
-    return (
-        docs.withColumns({"_source": key, "_spread": spread}).join(plan, "_source").withColumn("_block", block)
-        .join(ends, ["_source", "_block"]).where(taken > 0)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), (taken - 1).cast("int"))))
-        .select(*docs.columns, "epoch", F.xxhash64("_block", "_source", "epoch", F.lit(seed)).alias("_at"), "_spread")
-        .withColumn("mix_order", F.struct("_at", F.xxhash64("_spread", "epoch"))).drop("_at", "_spread")
+    row = F.struct(*[F.col(c) for c in docs.columns if c.lower() not in ("epoch", "mix_order")])
+    chosen = (
+        docs.select(row.alias("_row"), key.alias("_source"), spread.alias("_spread")).join(plan, "_source").withColumn("_block", block)
+        .join(ends, ["_source", "_block"]).where(taken > 0).withColumn("_epoch", F.explode(F.sequence(F.lit(0), (taken - 1).cast("int"))))
     )
+    # Where in the run, from 0 to 1: the passes follow each other, and the blocks within a pass.
+    chance = F.xxhash64("_spread", "_epoch", F.lit(seed))
+    within = F.shiftrightunsigned(chance, 11) / 2.0**53
+    turn = F.pmod(F.col("_block") + F.xxhash64("_source", "_epoch", F.lit(seed)), F.col("_blocks"))
+    whole = F.col("_epoch") + (turn + within) / F.col("_blocks")
+    partial = F.col("_full") + within * (F.col("_passes") - F.col("_full"))
+    place = F.when(F.col("_epoch") < F.col("_full"), whole).otherwise(partial) / F.col("_passes")
+    return chosen.select("_row.*", F.col("_epoch").alias("epoch"), F.struct(place.alias("place"), chance.alias("chance")).alias("mix_order"))

@@ -5,7 +5,8 @@ each bin, and empty bins filled from bins picked by a second hash (optimal
 densification). Documents that agree on a whole band of bins meet in a bucket. Inside
 a bucket star-shaped pairs are made first: each member with the bucket's hub, the member
 that shares most buckets with others, and with one member picked by hash. Each pair is
-then confirmed on the full shingle sets. Buckets whose members are still in different
+compared by one bit of each bin first, and confirmed on the full shingle sets if those bits are
+alike enough. Buckets whose members are still in different
 groups get further centres, until every two members were compared or are in one group.
 So pairs grow with the members of a bucket, not with their square, unless its members
 are unlike each other.
@@ -22,17 +23,19 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ivrlake.llm.words import Block, blocks, mix
 from ivrlake.operators.identity import connected_components
 from ivrlake.session import checkpoint_dir
 
-#: 32 bands of 4 bins: a pair of similarity 0.8 shares no band once in 20 million times.
-BANDS, BINS_PER_BAND = 32, 4
+#: 32 bands of 6 bins: a pair of similarity 0.8 shares no band once in 17,000 times.
+BANDS, BINS_PER_BAND = 32, 6
 BINS = BANDS * BINS_PER_BAND
 _EMPTY = np.uint64(2**64 - 1)
+#: Standard deviations by which the bits of a pair may differ more than expected.
+ALLOWANCE = 5
 
 
 def _chain(hashes: np.ndarray, at: np.ndarray, words: int) -> np.ndarray:
@@ -74,25 +77,32 @@ def _densify(bins: np.ndarray) -> np.ndarray:
     return out
 
 
-def _bands(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> np.ndarray:
-    """Band keys of each text that has a shingle; others keep zeros."""
+def _bands(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys, and one bit of each bin, of each text that has a shingle; others keep zeros."""
     bins = np.full(n_rows * BINS, _EMPTY)
     values = mix(hashes)
     np.minimum.at(bins, rows * BINS + (hashes % np.uint64(BINS)).astype(np.int64), values)
     bins = bins.reshape(n_rows, BINS)
     filled = np.unique(rows)
-    out = np.zeros((n_rows, BANDS), np.uint64)
+    out, bits = np.zeros((n_rows, BANDS), np.uint64), np.zeros((n_rows, BINS // 64), np.int64)
     if len(filled):
-        dense = _densify(bins[filled]).reshape(-1, BANDS, BINS_PER_BAND)
+        dense = _densify(bins[filled])
+        bits[filled] = np.packbits(dense & np.uint64(1) == 1, axis=1).view(np.int64)
+        dense = dense.reshape(-1, BANDS, BINS_PER_BAND)
         keys = np.arange(BANDS, dtype=np.uint64)[None, :] * np.ones((len(filled), 1), np.uint64)
         for k in range(BINS_PER_BAND):
             keys = mix(keys + dense[:, :, k])
         out[filled] = keys
-    return out
+    return out, bits
+
+
+_BITS = [f"bits{k}" for k in range(BINS // 64)]
+_MEMBER = ["id", "n_shingles", *_BITS]
 
 
 def _sketches(texts: pa.Array, words: int) -> pa.StructArray:
     size, key, bands = np.zeros(len(texts), np.int64), np.zeros((len(texts), 2), np.uint64), np.zeros((len(texts), BANDS), np.uint64)
+    bits = np.zeros((len(texts), BINS // 64), np.int64)
     for b in blocks(texts):
         rows, hashes = shingle_sets(b, words)
         part = slice(b.first, b.first + b.rows)
@@ -101,12 +111,12 @@ def _sketches(texts: pa.Array, words: int) -> pa.StructArray:
         for k in range(2):  # a set's fingerprint: two sums of independent hashes
             total = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(k)), dtype=np.uint64))
             key[part, k] = total[at[1:]] - total[at[:-1]]
-        bands[part] = _bands(rows, hashes, b.rows)
+        bands[part], bits[part] = _bands(rows, hashes, b.rows)
     offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS)
     return pa.StructArray.from_arrays(
         [pa.array(size), pa.array(key[:, 0].view(np.int64)), pa.array(key[:, 1].view(np.int64)),
-         pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1).view(np.int64)))],
-        names=["n_shingles", "key1", "key2", "bands"],
+         pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1).view(np.int64))), *(pa.array(bits[:, k].copy()) for k in range(BINS // 64))],
+        names=["n_shingles", "key1", "key2", "bands", *_BITS],
     )
 
 
@@ -121,57 +131,70 @@ def _sets(texts: pa.Array, words: int) -> pa.ListArray:
 
 def _members(texts: DataFrame) -> DataFrame:
     """Each text with each of its buckets that has other texts too."""
-    members = texts.select("id", "n_shingles", F.explode("bands").alias("band"))
-    return members.join(members.groupBy("band").count().where("count > 1"), "band")
+    buckets = texts.select("id", F.explode("bands").alias("band"))
+    shared = buckets.join(buckets.groupBy("band").count().where("count > 1"), "band")
+    return shared.join(texts.select(*_MEMBER), "id")
 
 
 def _first_centres(members: DataFrame) -> DataFrame:
-    """The hub of each bucket and a member picked by hash."""
+    """The hub of each bucket and a member picked by hash, the same in all its buckets where it can be."""
     degree = members.groupBy("id").agg(F.sum("count").alias("degree"))
-    who = F.struct("id", "n_shingles")
+    who = F.struct(*_MEMBER)
     return members.join(degree, "id").groupBy("band").agg(
         F.max(F.struct("degree", (-F.col("id")).alias("first"), who.alias("who")))["who"].alias("hub"),
-        F.min(F.struct(F.xxhash64("id", "band").alias("order"), who.alias("who")))["who"].alias("other"),
+        F.min(F.struct(F.xxhash64("id").alias("order"), who.alias("who")))["who"].alias("other"),
     )
 
 
-def _pairs(joined: DataFrame, percent: int) -> DataFrame:
-    """Pairs (u > v) of a text and a ``centre`` that could be similar enough in size."""
-    return (
-        joined.where(F.col("id") != F.col("centre.id"))
-        .select("id", "n_shingles", F.col("centre.id").alias("centre"), F.col("centre.n_shingles").alias("centre_size"))
-        .where(100 * F.least("n_shingles", "centre_size") >= percent * F.greatest("n_shingles", "centre_size"))
-        .select(F.greatest("id", "centre").alias("u"), F.least("id", "centre").alias("v")).distinct()
-    )
+def _alike(percent: int) -> Column:
+    """Whether a text and its ``centre`` can be linked, by their sizes and bits.
+
+    Where two bins differ, their bits differ half the time. A text with few shingles fills few
+    bins, so its bits vary more.
+    """
+    small, large = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
+    apart = (100 - percent) / 200
+    filled = BINS * (1 - F.exp(-small / F.lit(float(BINS))))
+    limit = BINS * (apart + ALLOWANCE * F.sqrt(apart * (1 - apart) / filled))
+    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"centre.{c}"))) for c in _BITS), F.lit(0))
+    return (F.col("id") != F.col("centre.id")) & (100 * small >= percent * large) & (differ <= limit)
+
+
+def _pairs(joined: DataFrame) -> DataFrame:
+    """Distinct pairs (u > v) of a text and its ``centre``."""
+    return joined.select(F.greatest("id", "centre.id").alias("u"), F.least("id", "centre.id").alias("v")).distinct()
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Members of buckets that hold several groups, with their ``component``; ``last`` marks the bucket's largest."""
-    members = members.select("band", "id", "n_shingles").join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
+    members = members.select("band", *_MEMBER).join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
     members = members.withColumn("component", F.coalesce("component", "id"))
     sizes = members.groupBy("band", "component").count()
     several = sizes.groupBy("band").agg(F.count("*").alias("n"), F.max(F.struct("count", "component"))["component"].alias("largest")).where("n > 1")
-    return members.join(several, "band").select("band", "id", "n_shingles", "component", (F.col("component") == F.col("largest")).alias("last"))
+    return members.join(several, "band").select("band", *_MEMBER, "component", (F.col("component") == F.col("largest")).alias("last"))
 
 
 def _link_the_rest(members: DataFrame, groups: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Groups after all members of each bucket were compared, but for those already in one group.
 
     A centre is compared with all members of other groups and then leaves its bucket. The
-    number of centres doubles each time.
+    number of centres grows fourfold each time. Pairs compared in one round aren't confirmed in another.
     """
-    centres = 1
+    centres, known = 2, None
     while not (members := _unsettled(members, groups).checkpoint()).isEmpty():
-        order = Window.partitionBy("band").orderBy("last", F.xxhash64("id", "band"), "id")
+        order = Window.partitionBy("band").orderBy("last", F.xxhash64("id"), "id")
         chosen = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres).select(
-            "band", F.struct("id", "n_shingles", "component").alias("centre")
+            F.col("band").alias("in"), F.struct(*_MEMBER, "component").alias("centre")
         ).checkpoint()
-        apart = members.join(chosen, "band").where(F.col("component") != F.col("centre.component"))
-        links = confirm(_pairs(apart, percent).checkpoint()).checkpoint()
+        apart = members.join(chosen, (F.col("band") == F.col("in")) & (F.col("component") != F.col("centre.component")) & _alike(percent))
+        pairs = _pairs(apart)
+        pairs = (pairs if known is None else pairs.join(known, ["u", "v"], "left_anti")).checkpoint()
+        known = pairs if known is None else known.unionByName(pairs)
+        links = confirm(pairs).checkpoint()
         if not links.isEmpty():
             groups = connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(links))
-        members = members.join(chosen.select("band", F.col("centre.id").alias("id")), ["band", "id"], "left_anti")
-        centres *= 2
+        members = members.join(chosen.select(F.col("in").alias("band"), F.col("centre.id").alias("id")), ["band", "id"], "left_anti")
+        centres *= 4
     return groups
 
 
@@ -184,7 +207,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     """
     checkpoint_dir(docs.sparkSession)
 
-    @F.arrow_udf("n_shingles long, key1 long, key2 long, bands array<long>")
+    @F.arrow_udf(", ".join(["n_shingles long, key1 long, key2 long, bands array<long>", *(f"{c} long" for c in _BITS)]))
     def sketch(texts: pa.Array) -> pa.Array:
         return _sketches(texts, words)
 
@@ -198,7 +221,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     first = shingled.groupBy("key1", "key2").agg(F.min("id").alias("id"))
     members = _members(shingled.join(first.select("id"), "id").dropDuplicates(["id"])).checkpoint()
     centres = _first_centres(members).checkpoint()
-    stars = members.join(centres, "band").select("id", "n_shingles", F.explode(F.array("hub", "other")).alias("centre"))
+    stars = members.join(centres, "band").select(*_MEMBER, F.explode(F.array("hub", "other")).alias("centre")).where(_alike(percent))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
@@ -209,7 +232,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
         common = F.size(F.array_intersect("set_u", "set_v"))
         return both.where(100 * common >= percent * (F.size("set_u") + F.size("set_v") - common)).select("u", "v")
 
-    groups = connected_components(confirm(_pairs(stars, percent).checkpoint()))
+    groups = connected_components(confirm(_pairs(stars).checkpoint()))
     # Two members are settled by the first centres; only larger buckets can hold pairs that weren't compared.
     rest = members.where("count > 2").join(centres, "band").where((F.col("id") != F.col("hub.id")) & (F.col("id") != F.col("other.id")))
     groups = _link_the_rest(rest, groups, confirm, percent)

@@ -28,12 +28,13 @@ from ivrlake.session import checkpoint_dir
 MIN_WORDS = 50
 #: Largest share, in percent, of words in repeated windows.
 MAX_REPEATED = 50
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_stops", "n_shouts")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_stops", "n_shouts", "n_marked")
 
 #: name, measure, per which measure, good up to, bad from. A rule abstains in between;
 #: rules for one defect never vote good, as its absence doesn't make a text good.
 RULES = (
     ("symbols", "n_symbols", "n_words", None, 0.1),
+    ("marked_words", "n_marked", "n_words", None, 0.1),
     ("capitals", "n_capitals", "word_chars", None, 0.3),
     ("shouts", "n_shouts", "n_words", None, 0.1),
     ("repetition", "n_repeat_words", "n_words", None, 0.35),
@@ -43,9 +44,9 @@ RULES = (
 )
 
 #: How often a rule is expected to vote bad, and good: on bad documents, on good ones.
-EXPECTED = ((0.3, 0.3), (0.001, 0.95))
-#: Expected share of good documents, and the weight of all expectations relative to the corpus.
-GOOD_SHARE, EXPECTED_WEIGHT = 0.8, 1.0
+EXPECTED = ((0.3, 0.3), (0.01, 0.6))
+#: Expected share of good documents, and how many documents all expectations weigh as much as.
+GOOD_SHARE, EXPECTED_WEIGHT = 0.8, 100.0
 
 
 def _table(characters: bytes) -> np.ndarray:
@@ -54,6 +55,8 @@ def _table(characters: bytes) -> np.ndarray:
     return out
 
 
+#: Marks that words of prose don't hold.
+_MARKS = _table(bytes(b for b in range(33, 128) if not chr(b).isalnum() and chr(b) not in "'-.,;:!?()\""))
 _SYMBOLS, _CAPITALS, _STOPS, _SHOUTS = _table(b"#*$%&|<>"), _table(bytes(range(65, 91))), _table(b".?"), _table(b"!")
 
 
@@ -61,12 +64,12 @@ def _repeat_words(b: Block) -> np.ndarray:
     """For each word, whether it is in a three-word window that its text has more than once."""
     covered = np.zeros(len(b.hashes), bool)
     if len(covered) > 2:
-        h, row = b.hashes, b.row.astype(np.uint64)
-        window = mix(mix(mix(h[:-2]) + h[1:-1]) + h[2:]) + mix(row[:-2] + np.uint64(1))
-        window, place, times = np.unique(window, return_inverse=True, return_counts=True)
-        at = np.flatnonzero((times[place] > 1) & (row[:-2] == row[2:]))
+        h, row = b.hashes, b.row
+        at = np.flatnonzero(row[:-2] == row[2:])  # windows within one text
+        window = mix(mix(mix(h[at]) + h[at + 1]) + h[at + 2]) + mix(row[at].astype(np.uint64) + np.uint64(1))
+        _, place, times = np.unique(window, return_inverse=True, return_counts=True)
         for k in range(3):
-            covered[at + k] = True
+            covered[at[times[place] > 1] + k] = True
     return covered
 
 
@@ -91,6 +94,8 @@ def measure(texts: pa.Array) -> pa.StructArray:
         put("word_chars", inside, b.text_at)
         for name, table in (("n_symbols", _SYMBOLS), ("n_capitals", _CAPITALS), ("n_stops", _STOPS), ("n_shouts", _SHOUTS)):
             put(name, table[b.data], b.text_at)
+        marks = np.append(0, np.cumsum(_MARKS[b.data]))
+        put("n_marked", marks[b.end] > marks[b.start], b.word_at)
     for i, text in enumerate(texts):
         out["n_lines"][i], out["n_dup_lines"][i] = _lines(text.as_py())
     return pa.StructArray.from_arrays([pa.array(out[k]) for k in MEASURES], names=list(MEASURES))
@@ -132,26 +137,26 @@ class VoteModel:
 def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> VoteModel:
     """Expectation-maximisation over vote patterns (rows of -1, 0, 1) and how often each occurs.
 
-    The model estimates how often each rule votes bad, and votes good, on good and on
-    bad documents; an abstention says nothing. The expected rates count as some evidence
-    from the start, which keeps "good" and "bad" from changing places or drifting to
-    another difference between documents.
+    The model estimates how often each rule votes bad, votes good and abstains, on good and
+    on bad documents. Rules that often vote bad together thus show what bad documents
+    are like, and where only one of them does, the silence of the others speaks for the
+    document. The expected rates count as a few documents from the start, which keeps "good" and
+    "bad" from changing places.
     """
     if not len(patterns):
         return VoteModel(0.0, ((0.0, 0.0, 0.0),) * len(RULES))
-    cast = np.stack([patterns < 0, patterns > 0], 2).astype(float)  # pattern, rule, kind of vote
-    corpus = counts.sum()
-    belief = EXPECTED_WEIGHT * corpus
-    share, rates = GOOD_SHARE, np.array(EXPECTED)[:, None]  # class, rule, kind of vote
+    cast = np.stack([patterns == vote for vote in (-1, 0, 1)], 2).astype(float)  # pattern, rule, vote
+    expected = np.array([(bad, 1 - bad - good, good) for bad, good in EXPECTED])[:, None]  # class, rule, vote
+    trust = EXPECTED_WEIGHT * np.array([1 - GOOD_SHARE, GOOD_SHARE])
+    share, rates = GOOD_SHARE, expected
     for _ in range(rounds):
         weights = np.log(rates[1] / rates[0]) * np.ones(cast.shape[1:])
         prior = np.log(share / (1 - share))
         good = 1 / (1 + np.exp(-(prior + (cast * weights).sum((1, 2)))))
         seen = np.stack([(1 - good) * counts, good * counts])
-        share = (seen[1].sum() + GOOD_SHARE * belief) / (corpus + belief)
-        trust = belief * np.array([1 - GOOD_SHARE, GOOD_SHARE])[:, None, None]
-        rates = (np.einsum("cp,prk->crk", seen, cast) + trust * np.array(EXPECTED)[:, None]) / (seen.sum(1)[:, None, None] + trust)
-    return VoteModel(float(prior), tuple((float(bad), 0.0, float(good)) for bad, good in weights))
+        share = (seen[1].sum() + trust[1]) / (counts.sum() + trust.sum())
+        rates = (np.einsum("cp,prk->crk", seen, cast) + trust[:, None, None] * expected) / (seen.sum(1) + trust)[:, None, None]
+    return VoteModel(float(prior), tuple(tuple(map(float, w)) for w in weights))
 
 
 def fit_quality(measured: DataFrame, measures: str = "measures") -> VoteModel:

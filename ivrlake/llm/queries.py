@@ -47,7 +47,7 @@ def repair_report(wanted: DataFrame, turns: DataFrame) -> DataFrame:
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts by pattern, and all spans."""
     found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{p[0]}") for k, p in enumerate(secrets.PATTERNS)]
+    counts = [secrets.number_of(F.col("secrets"), rank).alias(f"n_{p[0]}") for rank, p in enumerate(secrets.PATTERNS)]
     everything = F.array_sort(F.concat("secrets", "random_strings"))
     return found.select(
         "doc_id", *counts, F.sha2(secrets.spans_text(F.col("secrets")), 256).alias("base_sha256"), secrets.spans_text(everything).alias("spans")
@@ -76,7 +76,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of an evened-out mix of sources, in training order by ``epoch`` and ``mix_order``."""
+    """The documents of an evened-out mix of sources, with their places in the training order (``mix_order``)."""
     mixed = mixing.mix_sources(_table(spark, folder, "documents").select("doc_id", "source", "text"))
     return mixed.drop("text")
 

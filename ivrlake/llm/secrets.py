@@ -2,8 +2,9 @@
 
 Patterns find assignments to names like ``password``, access key ids and long hexadecimal
 strings. Beside them, every long unbroken string that mixes letters and digits is
-measured: a window slides over it, and the Shannon entropy of the window's characters is
-kept up to date from the one that enters and the one that leaves. Strings whose window
+measured: a window slides over it, with a count for each character, and the counts and the
+window's Shannon entropy are brought up to date by the character that enters and the one
+that leaves. So the work grows with the length of the string. Strings whose window
 exceeds the limit of their character class (hexadecimal or any letters) are reported,
 unless an allow-list pattern matches them. All of it is built-in Spark functions.
 
@@ -23,6 +24,8 @@ HEX = r"[0-9a-f]{24,}"
 PATTERNS = (("assign", ASSIGN, 2, 6), ("access", ACCESS, 0, 20), ("hex", HEX, 0, 24))
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+#: Codes of the characters in such strings: from + to z.
+_FIRST_CODE, _CODES = ord("+"), ord("z") - ord("+") + 1
 #: Bits a character from which a window is random: for hexadecimal strings and for all others.
 HEX_BITS, ANY_BITS = 3.0, 3.7
 #: Well-known strings that look random but are none.
@@ -34,24 +37,26 @@ def _entropy(text: Column) -> Column:
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
 
-    def count(character: Column, i: Column, size: int) -> Column:
-        """Times the character stands among the ``size`` characters before place i."""
-        window = F.substr(text, F.greatest(i - size, F.lit(1)), F.least(i - 1, F.lit(size)))
-        return F.length(window) - F.length(F.replace(window, character, F.lit("")))
-
-    def step(state: Column, i: Column) -> Column:
-        enters, leaves = F.substr(text, i, F.lit(1)), F.substr(text, i - WINDOW, F.lit(1))
-        gone = F.when(i > WINDOW, count(leaves, i, WINDOW)).otherwise(F.lit(0))
-        kept = count(enters, i, WINDOW - 1)
-        total = state["sum"] - weight(gone) + weight(gone - 1) - weight(kept) + weight(kept + 1)
-        least = F.when(i >= WINDOW, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(total.alias("sum"), least.alias("least"))
-
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(text)), start, step,
-        lambda s: F.log2(F.lit(float(WINDOW))) - s["least"] / WINDOW,
+    codes = F.transform(F.split(text, ""), lambda c: F.ascii(c) - _FIRST_CODE)
+    late = F.concat(F.array_repeat(F.lit(-1), WINDOW), codes)
+    changes = F.slice(F.zip_with(codes, late, lambda enters, leaves: F.struct(enters.alias("enters"), leaves.alias("leaves"))), F.lit(1), F.length(text))
+
+    def step(state: Column, change: Column) -> Column:
+        enters, leaves = change["enters"], change["leaves"]
+        gone = F.when(leaves >= 0, F.get(state["counts"], leaves)).otherwise(F.lit(0))
+        there = F.get(state["counts"], enters) - (enters == leaves).cast("int")
+        total = state["sum"] - weight(gone) + weight(gone - 1) - weight(there) + weight(there + 1)
+        size = F.least(state["size"] + 1, F.lit(WINDOW))
+        counts = F.transform(state["counts"], lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int"))
+        return F.struct(
+            counts.alias("counts"), size.alias("size"), total.alias("sum"),
+            F.when(size == WINDOW, F.least(state["least"], total)).otherwise(state["least"]).alias("least"),
+        )
+
+    start = F.struct(
+        F.array_repeat(F.lit(0), _CODES).alias("counts"), F.lit(0).alias("size"), F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least")
     )
+    return F.aggregate(changes, start, step, lambda s: F.log2(F.lit(float(WINDOW))) - s["least"] / WINDOW)
 
 
 def _is_random(found: Column) -> Column:
@@ -100,6 +105,11 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     })
 
 
+def number_of(spans: Column, rank: int) -> Column:
+    """How many spans are of the kind with that rank."""
+    return F.size(F.filter(spans, lambda s: s["rank"] == rank)).cast("long")
+
+
 def spans_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return _listed(spans, [p[0] for p in PATTERNS] + ["entropy"])
