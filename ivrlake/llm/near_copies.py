@@ -2,14 +2,14 @@
 
 Every text becomes a one-permutation MinHash: one hash per shingle, the smallest in
 each bin, and empty bins filled from bins picked by a second hash (optimal
-densification). Documents that agree on a whole band of bins meet in a bucket. Inside
-a bucket star-shaped pairs are made first: each member with the bucket's hub, the member
-that shares most buckets with others, and with one member picked by hash. Each pair is
-compared by one bit of each bin first, and confirmed on the full shingle sets if those bits are
-alike enough. Buckets whose members are still in different
-groups get further centres, until every two members were compared or are in one group.
-So pairs grow with the members of a bucket, not with their square, unless its members
-are unlike each other.
+densification). Documents that agree on a whole band of bins meet in a bucket. Each is
+paired with one centre first: of the members that share most buckets with others, the
+foremost one it meets. That makes stars, with one pair per document. Pairs are compared by one
+bit of each bin, and confirmed on the full shingle sets if those bits are alike enough.
+
+Buckets whose members are still in different groups get further centres, until every two
+members were compared or are in one group. So pairs grow with the documents, not with the
+square of a bucket, unless its members are unlike each other.
 
 Texts with equal shingle sets count as one until the end, so mass copies make no pairs.
 A text with fewer words than a shingle has its whole word sequence as its only shingle. A null or
@@ -136,14 +136,13 @@ def _members(texts: DataFrame) -> DataFrame:
     return shared.join(texts.select(*_MEMBER), "id")
 
 
-def _first_centres(members: DataFrame) -> DataFrame:
-    """The hub of each bucket and a member picked by hash, the same in all its buckets where it can be."""
+def _stars(members: DataFrame) -> DataFrame:
+    """Each text with one ``centre``: the text with the largest buckets in all that it meets."""
     degree = members.groupBy("id").agg(F.sum("count").alias("degree"))
-    who = F.struct(*_MEMBER)
-    return members.join(degree, "id").groupBy("band").agg(
-        F.max(F.struct("degree", (-F.col("id")).alias("first"), who.alias("who")))["who"].alias("hub"),
-        F.min(F.struct(F.xxhash64("id").alias("order"), who.alias("who")))["who"].alias("other"),
-    )
+    rank = F.struct("degree", (-F.col("id")).alias("first"), F.struct(*_MEMBER).alias("who"))
+    hubs = members.join(degree, "id").groupBy("band").agg(F.max(rank).alias("hub"))
+    best = members.select("id", "band").join(hubs, "band").groupBy("id").agg(F.max("hub")["who"].alias("centre"))
+    return members.select(*_MEMBER).dropDuplicates(["id"]).join(best, "id")
 
 
 def _alike(percent: int) -> Column:
@@ -177,12 +176,13 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _link_the_rest(members: DataFrame, groups: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Groups after all members of each bucket were compared, but for those already in one group.
 
-    A centre is compared with all members of other groups and then leaves its bucket. The
-    number of centres grows fourfold each time. Pairs compared in one round aren't confirmed in another.
+    A centre is compared with all members of other groups and then leaves its bucket. The first
+    is from the bucket's largest group, which most others belong to if they belong to any; the next
+    are from the smaller groups, four times as many each round. No pair is confirmed twice.
     """
-    centres, known = 2, None
+    centres, known = 1, None
     while not (members := _unsettled(members, groups).checkpoint()).isEmpty():
-        order = Window.partitionBy("band").orderBy("last", F.xxhash64("id"), "id")
+        order = Window.partitionBy("band").orderBy(F.col("last") != (centres == 1), F.xxhash64("id"), "id")
         chosen = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres).select(
             F.col("band").alias("in"), F.struct(*_MEMBER, "component").alias("centre")
         ).checkpoint()
@@ -220,9 +220,6 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     shingled = sketches.where("n_shingles > 0")
     first = shingled.groupBy("key1", "key2").agg(F.min("id").alias("id"))
     members = _members(shingled.join(first.select("id"), "id").dropDuplicates(["id"])).checkpoint()
-    centres = _first_centres(members).checkpoint()
-    stars = members.join(centres, "band").select(*_MEMBER, F.explode(F.array("hub", "other")).alias("centre")).where(_alike(percent))
-
     def confirm(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
         sets = docs.join(wanted, "id").dropDuplicates(["id"]).select("id", full_set("text").alias("set")).checkpoint()
@@ -232,10 +229,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
         common = F.size(F.array_intersect("set_u", "set_v"))
         return both.where(100 * common >= percent * (F.size("set_u") + F.size("set_v") - common)).select("u", "v")
 
-    groups = connected_components(confirm(_pairs(stars).checkpoint()))
-    # Two members are settled by the first centres; only larger buckets can hold pairs that weren't compared.
-    rest = members.where("count > 2").join(centres, "band").where((F.col("id") != F.col("hub.id")) & (F.col("id") != F.col("other.id")))
-    groups = _link_the_rest(rest, groups, confirm, percent)
+    groups = connected_components(confirm(_pairs(_stars(members).where(_alike(percent))).checkpoint()))
+    groups = _link_the_rest(members, groups, confirm, percent)
 
     classes = first.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
         "key1", "key2", F.coalesce("component", "id").alias("component")
