@@ -9,7 +9,10 @@ person, in whatever notation, keeps one surrogate throughout the corpus:
   country code, a card a valid check digit;
 - e-mail addresses move to a reserved domain, IPv4 addresses to a private network, and
   when that is too small to the range reserved for future use or to private IPv6 addresses;
-- names keep their title, get an ending that fits it, and stay in their script.
+- names keep their title, get an ending that fits it, and stay in their script; where a text
+  has a name with a title, the same name without one changes likewise.
+
+A number counts as a card only with a card's first digit and a valid check digit.
 
 All surrogates are compared with each other and with the entities of the corpus; where
 two meet, one is drawn again from a larger range, so distinct entities stay distinct. Everything runs on
@@ -76,11 +79,19 @@ def _kind(found: Column) -> Column:
     )
 
 
+def _is_one(kind: Column, found: Column) -> Column:
+    """False for other long numbers, such as bar codes and times, that look like a card's."""
+    digits = _digits(found)
+    valid = _check_digit(F.left(digits, F.length(digits) - 1)) == F.right(digits, F.lit(1))
+    return (kind != "card") | (digits.rlike("^[2-6]") & valid)
+
+
 def _entity(kind: Column, found: Column) -> Column:
     """What all notations of an entity have in common."""
     return (
         F.when(kind == "email", F.lower(found)).when(kind == "ip", found).when(kind == "card", _digits(found))
-        .when(kind == "phone", F.right(F.regexp_replace(_digits(F.regexp_replace(found, r"^\+(?:33|34|49)", "")), "^0", ""), F.lit(10))).otherwise(found)
+        .when(kind == "phone", F.right(F.regexp_replace(_digits(F.regexp_replace(found, r"^\+(?:33|34|49)", "")), "^0", ""), F.lit(10)))
+        .otherwise(F.regexp_replace(found, r"^(\p{L}+)\.", "$1"))
     )
 
 
@@ -142,7 +153,16 @@ def _written(kind: Column, found: Column, surrogate: Column) -> Column:
     later = lambda i: F.length(_digits(F.substr(found, i + 2, F.length(found))))
     digit = lambda i: F.substr(surrogate, F.length(surrogate) - later(i), F.lit(1))
     redone = F.transform(letters, lambda c, i: F.when(c.rlike("[0-9]") & (later(i) < F.length(surrogate)), digit(i)).otherwise(c))
-    return F.when(kind.isin("phone", "card"), F.array_join(redone, "")).otherwise(surrogate)
+    named = F.concat(F.regexp_extract(found, r"^\p{L}+\.?", 0), F.regexp_extract(surrogate, r"^\p{L}+(.*)$", 1))
+    return F.when(kind.isin("phone", "card"), F.array_join(redone, "")).when(kind == "name", named).otherwise(surrogate)
+
+
+def _without_titles(names: DataFrame) -> DataFrame:
+    """For each text, its names' words and what takes their place where they stand alone."""
+    words = lambda c: F.slice(F.split(c, " "), F.lit(2), F.lit(2))
+    pairs = F.explode(F.arrays_zip(words("entity").alias("old"), words("surrogate").alias("new")))
+    each = names.select("_text", pairs.alias("w")).groupBy("_text", "w.old").agg(F.min("w.new").alias("new"))
+    return each.groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("old", "new"))).alias("_words"))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -169,16 +189,20 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> DataF
     affected = docs.where(likely).withColumn("_text", F.xxhash64(text))
     found = (
         affected.select("_text", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))).alias("found")).distinct()
-        .withColumn("kind", _kind(F.col("found"))).withColumn("entity", _entity(F.col("kind"), F.col("found"))).checkpoint()
+        .withColumn("kind", _kind(F.col("found"))).withColumn("entity", _entity(F.col("kind"), F.col("found")))
+        .where(_is_one(F.col("kind"), F.col("found"))).checkpoint()
     )
     surrogates = assign_surrogates(found.select("kind", "entity"), key)
+    given = found.join(surrogates, ["kind", "entity"]).checkpoint()
     new = (
-        found.join(surrogates, ["kind", "entity"])
-        .groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("found", _written(F.col("kind"), F.col("found"), F.col("surrogate"))))).alias("_new"))
-        .checkpoint()
+        given.groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("found", _written(F.col("kind"), F.col("found"), F.col("surrogate"))))).alias("_new"))
+        .join(_without_titles(given.where("kind = 'name'")), "_text", "left").checkpoint()
     )
     between, entities = F.split(text, ENTITY, -1), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
-    pieces = F.zip_with(between, entities, lambda gap, old: F.concat(gap, F.coalesce(F.element_at("_new", old), F.lit(""))))
+    parts = lambda gap: F.regexp_extract_all(gap, F.lit(r"\p{L}+|[^\p{L}]+"), F.lit(0))
+    renamed = lambda gap: F.array_join(F.transform(parts(gap), lambda w: F.coalesce(F.element_at("_words", w), w)), "")
+    plain = lambda gap: F.when(F.col("_words").isNull(), gap).otherwise(renamed(gap))
+    pieces = F.zip_with(between, entities, lambda gap, old: F.concat(plain(gap), F.coalesce(F.element_at("_new", old), old, F.lit(""))))
     changed = F.when(F.col("_new").isNull(), F.col(text)).otherwise(F.array_join(pieces, ""))
     replaced = affected.join(new, "_text", "left").withColumn(text, changed).select(*docs.columns)
     return docs.where(~likely).unionByName(replaced)
