@@ -118,7 +118,7 @@ def read_page(source: str) -> Page:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name == name), 0)
             if depth:
                 close(depth, tag.start())
-        elif name in _RAW:
+        elif name in _RAW and not (name == "svg" and tag[3].endswith("/")):
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(source, at)
             at = end.end() if end else len(source)
         elif name not in _VOID and not tag[3].endswith("/"):
