@@ -33,7 +33,7 @@ from ivrlake.session import checkpoint_dir
 #: Characters from which on a text is cut, and that a part has about.
 PART = 32_768
 #: Words a worker remembers before it starts afresh, and words it encodes at once.
-REMEMBERED, AT_ONCE = 1_000_000, 50_000
+REMEMBERED, AT_ONCE = 200_000, 10_000
 #: White space that isn't ASCII, or that only some count as such; texts with it are encoded whole.
 _OTHER_SPACE = r"[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
 _IDS = pa.list_(pa.int32())
@@ -194,18 +194,19 @@ class Decoder:
     """Texts of token ids, put together from the tokens' bytes."""
 
     def __init__(self, vocabulary: str) -> None:
-        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.vocabulary = vocabulary
+        tokenizer = Tokenizer.from_str(vocabulary)
         # Byte-level tokens write each byte as one character: printable ones as they are, others from 256 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
-        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        tokens = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
         self.bytes = [bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t in tokens]
 
     def text(self, ids: list[int]) -> str:
         try:
             return b"".join(map(self.bytes.__getitem__, ids)).decode()
         except UnicodeDecodeError:
-            return self.tokenizer.decode(ids, skip_special_tokens=False)
+            return _coder(self.vocabulary).tokenizer.decode(ids, skip_special_tokens=False)
 
     def texts(self, ids: pa.ListArray) -> pa.Array:
         """Decode lists of ids; bytes that are no valid text become replacement characters."""
@@ -214,7 +215,7 @@ class Decoder:
         return pa.array([self.text(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
 
 
-def _slices(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+def _slices(batches: Iterator[pa.Array], rows: int = 200) -> Iterator[pa.Array]:
     """A few rows at a time, so that a worker holds little besides its input."""
     for batch in batches:
         for i in range(0, len(batch), rows):
