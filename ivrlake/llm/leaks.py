@@ -1,65 +1,63 @@
 """Benchmark items inside training documents.
 
-The test items form a BM25 index. Every passage of every document is a query to it, and
-all items are retrieved that reach a share of the score they get from their own text.
-Postings are grouped into blocks of items with the largest score of each term, so that a
-block is opened only if the terms of the passage could reach the threshold in it (the
-block-max WAND test, made for many passages at once). A retrieved item counts as leaked
-if enough of its question's, or of its answer's, word sequences stand in the passage.
-
-Test items are indexed in portions of bounded size, so a benchmark of any length works;
-documents are read once per portion. Items under `SHINGLE` words can't tell a leak from
-common speech and are ignored, as are null ones. A null text contains nothing. Words are
-split at white space and A-Z are lower-cased. Repeated item ids are reported once.
+The questions and answers of the test items form a BM25 index. Every passage of every document
+is a query to it, and all entries are retrieved that reach a share of the score they get from
+their own text. The postings of a term are grouped into blocks of neighbouring entries with the
+largest score in each, and a block is opened only if the terms of the passage could reach the
+threshold in it (the block-max WAND test, made for many passages at once). A retrieved item
+counts as leaked if enough of its question's, or of its answer's, word sequences stand in the
+passage. A question under `SHINGLE` words must stand there as a whole; an answer that short is
+no proof by itself, since it is common speech, but its overlap is reported.
+
+Test items are indexed in portions of bounded size, and a task holds one portion at a time, so
+a benchmark of any length works; documents are read once per portion. Null and blank items are
+never found, and a null text contains nothing. Words are split at white space and A-Z are
+lower-cased. Repeated item ids are reported once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ivrlake.llm.near_copies import shingle_sets
-from ivrlake.llm.words import Block, blocks
+from ivrlake.llm.words import Block, blocks, free_name
+from ivrlake.session import checkpoint_dir
 
 SHINGLE = 5
-#: Share of an item's own BM25 score that retrieves it, and share of its shingles that proves a leak.
+#: Share of an entry's own BM25 score that retrieves it, and share of its shingles that proves a leak.
 RETRIEVE, PROVE = 0.5, 0.5
-#: Items per portion of the index, and per block of the postings.
-PORTION, BLOCK_ITEMS = 20_000, 8
+#: Items per portion of the index, and entries per block of the postings.
+PORTION, BLOCK_ENTRIES = 20_000, 8
+#: Postings and sums held at once while passages are looked up.
+AT_ONCE = 4_000_000
 K1, B = 1.2, 0.75
 
 
 @dataclass
 class Lists:
-    """A list of (target, weight) for each term, one after the other."""
+    """A list of (target, weight) for each key, one after the other."""
 
     at: np.ndarray
     target: np.ndarray
     weight: np.ndarray
 
-    def open(self, passage: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each passage with the targets and weights of its terms."""
-        size = self.at[term + 1] - self.at[term]
-        place = np.arange(size.sum()) + np.repeat(self.at[term] - np.append(0, np.cumsum(size)[:-1]), size)
-        return np.repeat(passage, size), self.target[place], self.weight[place]
+    def open(self, passage: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all entries of the keys' lists, each with its passage."""
+        size = self.at[key + 1] - self.at[key]
+        place = np.arange(size.sum()) + np.repeat(self.at[key] - np.append(0, np.cumsum(size)[:-1]), size)
+        return np.repeat(passage, size), place
 
 
-def _lists(term: np.ndarray, target: np.ndarray, weight: np.ndarray, terms: int) -> Lists:
-    return Lists(np.searchsorted(term, np.arange(terms + 1)), target, weight)
-
-
-def _reached(passage: np.ndarray, target: np.ndarray, weight: np.ndarray, targets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of passage and target whose weights add up to the threshold."""
-    if not len(passage):
-        return passage, target
-    total = np.bincount(passage * targets + target, weight)
-    return np.divmod(np.flatnonzero(total >= RETRIEVE - 1e-9), targets)
+def _lists(key: np.ndarray, target: np.ndarray, weight: np.ndarray, keys: int) -> Lists:
+    return Lists(np.searchsorted(key, np.arange(keys + 1)), target, weight)
 
 
 class ItemIndex:
@@ -68,44 +66,57 @@ class ItemIndex:
     def __init__(self, ids: list, questions: list[str | None], answers: list[str | None]) -> None:
         self.ids = ids
         self.shingles = [self._shingles(questions), self._shingles(answers)]
-        joined = pa.array([f"{q or ''} {a or ''}" for q, a in zip(questions, answers)])
-        found = [(b.first + b.row, b.hashes) for b in blocks(joined)]
-        item, word = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, np.uint64))
-        length = np.bincount(item, minlength=len(ids))
-        self.longest = max(int(length.max(initial=0)), SHINGLE)
+        sides = [(i, text) for texts in (questions, answers) for i, text in enumerate(texts) if text]
+        self.item = np.array([i for i, _ in sides], np.int64)
+        found = [(b.first + b.row, b.hashes) for b in blocks(pa.array([text for _, text in sides], pa.string()))]
+        entry, word = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, np.uint64))
+        n = max(len(sides), 1)
+        length = np.bincount(entry, minlength=n)
+        self.longest = max(int(length.max()), SHINGLE)
         self.vocabulary, term = np.unique(word, return_inverse=True)
-        pair, times = np.unique(term * len(ids) + item, return_counts=True)
-        term, item = np.divmod(pair, max(len(ids), 1))
+        pair, times = np.unique(term * n + entry, return_counts=True)
+        term, entry = np.divmod(pair, n)
         having = np.bincount(term, minlength=len(self.vocabulary))
-        rarity = np.log1p((len(ids) - having + 0.5) / (having + 0.5))
-        norm = K1 * (1 - B + B * length / max(length.mean(), 1)) if len(ids) else length
-        weight = rarity[term] * times * (K1 + 1) / (times + norm[item])
-        weight /= np.bincount(item, weight, minlength=len(ids))[item]  # an item scores 1 on its own text
-        self.items = _lists(term, item, weight, len(self.vocabulary))
-        self.n_blocks = len(ids) // BLOCK_ITEMS + 1
-        block, place = np.unique(term * self.n_blocks + item // BLOCK_ITEMS, return_inverse=True)
+        rarity = np.log1p((n - having + 0.5) / (having + 0.5))
+        weight = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * length / max(length.mean(), 1))[entry])
+        weight /= np.bincount(entry, weight, minlength=n)[entry]  # an entry scores 1 on its own text
+        self.n_blocks = n // BLOCK_ENTRIES + 1
+        block, place = np.unique(term * self.n_blocks + entry // BLOCK_ENTRIES, return_inverse=True)
         most = np.zeros(len(block))
         np.maximum.at(most, place, weight)
+        self.entries = _lists(place, entry, weight, len(block))
         term_of_block, block = np.divmod(block, self.n_blocks)
         self.blocks = _lists(term_of_block, block, most, len(self.vocabulary))
         self.most = np.zeros(len(self.vocabulary))
         np.maximum.at(self.most, term, weight)
 
     @staticmethod
-    def _shingles(texts: list[str | None]) -> list[np.ndarray]:
+    def _shingles(texts: list[str | None]) -> list[tuple[int, np.ndarray]]:
+        """Words per shingle and the distinct shingles of each text."""
         out = []
         for b in blocks(pa.array(texts, pa.string())):
             row, hashes = shingle_sets(b, SHINGLE)
             at = np.searchsorted(row, np.arange(b.rows + 1))
-            long = np.diff(b.word_at) >= SHINGLE
-            out += [hashes[at[i] : at[i + 1]] if long[i] else hashes[:0] for i in range(b.rows)]
+            size = np.minimum(np.diff(b.word_at), SHINGLE)
+            out += [(int(size[i]), hashes[at[i] : at[i + 1]]) for i in range(b.rows)]
         return out
 
-    def _retrieve(self, b: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Passages and items over the threshold; first word and row of each passage.
-
-        A passage is two neighbouring stretches, each as long as the longest item, so
-        that every copy of an item lies whole in some passage.
+    def _search(self, passage: np.ndarray, term: np.ndarray, passages: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of passage and entry over the threshold, for passages numbered from 0 on."""
+        asking, place = self.blocks.open(passage, term)
+        target = asking * self.n_blocks + self.blocks.target[place]
+        total = np.bincount(target, self.blocks.weight[place], passages * self.n_blocks)
+        hopeful = total[target] >= RETRIEVE - 1e-9
+        asking, place = self.entries.open(asking[hopeful], place[hopeful])
+        n = self.n_blocks * BLOCK_ENTRIES
+        total = np.bincount(asking * n + self.entries.target[place], self.entries.weight[place], 1)
+        return np.divmod(np.flatnonzero(total >= RETRIEVE - 1e-9), n)
+
+    def _retrieve(self, b: Block) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Row and words of each passage that reaches some items, with these items.
+
+        A passage is two neighbouring stretches, each as long as the longest entry, so
+        that every copy of an entry lies whole in some passage.
         """
         size = np.diff(b.word_at)
         stretches = -(-size // self.longest)
@@ -119,32 +130,37 @@ class ItemIndex:
         terms = len(self.vocabulary)
         pair = np.unique(np.append(stretch * terms + place[at], (stretch[earlier] - 1) * terms + place[at[earlier]]))
         passage, term = np.divmod(pair, terms)
-        open_ = np.bincount(passage, self.most[term], minlength=len(start)) >= RETRIEVE
+        open_ = np.bincount(passage, self.most[term], minlength=len(start)) >= RETRIEVE - 1e-9
         passage, term = passage[open_[passage]], term[open_[passage]]
-        in_block = np.zeros((len(start), self.n_blocks), bool)
-        in_block[_reached(*self.blocks.open(passage, term), self.n_blocks)] = True
-        some = in_block.any(1)[passage]
-        passage, item, weight = self.items.open(passage[some], term[some])
-        inside = in_block[passage, item // BLOCK_ITEMS]
-        return *_reached(passage[inside], item[inside], weight[inside], len(self.ids)), start, row_of
+        # Passages are looked up in groups, so that memory depends neither on their number nor on the items'.
+        asking, passage = np.unique(passage, return_inverse=True)
+        postings = np.bincount(passage, np.diff(self.blocks.at)[term], len(asking)) + self.n_blocks
+        group = np.cumsum(postings * BLOCK_ENTRIES) // AT_ONCE
+        for first, last in zip(*(np.searchsorted(group, np.unique(group), side) for side in ("left", "right"))):
+            some = slice(*np.searchsorted(passage, [first, last]))
+            reached, entry = self._search(passage[some] - first, term[some], last - first)
+            found, at = np.unique(reached, return_index=True)
+            for k, reaching in zip(found, np.split(entry, at[1:])):
+                p = asking[first + k]
+                words = b.hashes[start[p] : min(start[p] + 2 * self.longest, b.word_at[row_of[p] + 1])]
+                yield b.first + int(row_of[p]), words, np.unique(self.item[reaching])
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """The leaked items of each text."""
         out: list[dict] = [{} for _ in range(len(texts))]
-        if not len(self.vocabulary):
-            return [[] for _ in out]
-        for b in blocks(texts):
-            if not len(b.hashes):
-                continue
-            passages, items, starts, rows = self._retrieve(b)
-            for i, start, row in zip(items, starts[passages], rows[passages]):
-                words = b.hashes[start : min(start + 2 * self.longest, b.word_at[row + 1])]
+        for b in blocks(texts) if len(self.vocabulary) else ():
+            for row, words, items in self._retrieve(b) if len(b.hashes) else ():
                 passage = Block(0, b.data, b.text_at[:2], b.start, b.end, words, np.array([0, len(words)]))
-                there = shingle_sets(passage, SHINGLE)[1]
-                share = [float(np.isin(s[i], there).mean()) if len(s[i]) else 0.0 for s in self.shingles]
-                if max(share) >= PROVE:
-                    known = out[b.first + row].get(self.ids[i], (0.0, 0.0))
-                    out[b.first + row][self.ids[i]] = tuple(map(max, known, share))
+                there = {0: np.zeros(0, np.uint64)}
+                for i in items:
+                    share = []
+                    for size, shingles in (side[i] for side in self.shingles):
+                        if size not in there:
+                            there[size] = shingle_sets(passage, size)[1]
+                        share.append(float(np.isin(shingles, there[size]).mean()) if size else 0.0)
+                    if share[0] >= PROVE or share[1] >= PROVE and self.shingles[1][i][0] == SHINGLE:
+                        known = out[row].get(self.ids[i], (0.0, 0.0))
+                        out[row][self.ids[i]] = tuple(map(max, known, share))
         return [[{"item_id": k, "question_overlap": q, "answer_overlap": a} for k, (q, a) in x.items()] for x in out]
 
 
@@ -172,21 +188,33 @@ def _finder(index: Broadcast, kind: str):
     return find
 
 
+def _finders(docs: DataFrame, items: DataFrame, item_id: str, question: str, answer: str | None) -> list[Callable[[str], Column]]:
+    kind = items.schema[item_id].dataType.simpleString()
+    context = docs.sparkSession.sparkContext
+    return [_finder(context.broadcast(index), kind) for index in _portions(items, item_id, question, answer)]
+
+
 def mark_leaks(
     docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", question: str = "text",
     answer: str | None = None, into: str = "leaks",
 ) -> DataFrame:
     """Add an array of the items found in each document, with the overlap of question and answer.
 
-    ``item_id`` is a whole number or a string.
+    ``item_id`` is a whole number or a string. ``into`` replaces a column of that name.
     """
-    kind = items.schema[item_id].dataType.simpleString()
-    context = docs.sparkSession.sparkContext
-    found = [_finder(context.broadcast(index), kind)(text) for index in _portions(items, item_id, question, answer)]
-    return docs.withColumn(into, F.concat(*found))
+    first, *others = _finders(docs, items, item_id, question, answer)
+    marked = docs.withColumn(into, first(text))
+    checkpoint_dir(docs.sparkSession)
+    for find in others:  # written in between, so that no task holds two portions of the index
+        marked = marked.checkpoint().withColumn(into, F.concat(into, find(text)))
+    return marked
 
 
-def leaked_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", **columns: str) -> DataFrame:
+def leaked_items(
+    docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text", item_id: str = "item_id",
+    question: str = "text", answer: str | None = None,
+) -> DataFrame:
     """One row per document and test item found in it."""
-    marked = mark_leaks(docs, items, into="_leaks", **columns)
-    return marked.select(id, F.explode("_leaks").alias("_leak")).select(id, "_leak.*")
+    leak = free_name(docs, "leak")
+    parts = [docs.select(id, F.explode(find(text)).alias(leak)) for find in _finders(docs, items, item_id, question, answer)]
+    return reduce(DataFrame.union, parts).select(id, f"{leak}.*")
