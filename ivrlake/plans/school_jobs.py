@@ -237,8 +237,10 @@ def _quarantine_reasons(spark: SparkSession, name: str, rows: DataFrame, loaded_
         fixed = len(cols) == 1 and spec.declared(cols[0]).startswith("char")
         norm = [F.rtrim(F.col(c)) if fixed else F.col(c) for c in cols]
         tag = f"_u{i}"
-        out = out.withColumn(tag, F.struct(*norm))
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        # Rows without a value match nothing; a tag of their own deals them out over the join's tasks.
+        apart = F.when(present, F.lit(0).cast("long")).otherwise(F.xxhash64(*spec.column_names))
+        out = out.withColumn(tag, F.struct(*norm, apart.alias("apart")))
         counts = out.where(present).groupBy(tag).agg(F.count("*").alias(f"{tag}_rows"))
         out = out.join(counts, tag, "left")
         reasons.append(F.when(present & (F.col(f"{tag}_rows") > 1), F.lit("repeated_" + "_".join(cols))))
