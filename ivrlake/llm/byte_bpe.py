@@ -36,11 +36,21 @@ PART = 32_768
 REMEMBERED, AT_ONCE = 200_000, 10_000
 #: White space that isn't ASCII, or that only some count as such; texts with it are encoded whole.
 _OTHER_SPACE = r"[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
+_ASCII_SPACE = b" \t\n\v\f\r"
 _IDS = pa.list_(pa.int32())
 _BREAK = re.compile(r"(?<=\S) ")
 _PART = StructType().add("text", StringType()).add("words", ArrayType(StringType())).add("goes_on", BooleanType())
 
 
+def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
+    """The bytes that each token stands for."""
+    # Byte-level tokens write each byte as one character: printable ones as they are, others from 256 on.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
+    tokens = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
+    return [bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t in tokens]
+
+
 class Coder:
     """A tokenizer file's encoder and decoder."""
 
@@ -51,26 +61,61 @@ class Coder:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(f"({'|'.join(special)})") if special else None
 
-        self._forget()
-
-    def _forget(self) -> None:
-        """Known words by hash, in order, each with the number of its ids in ``ids``."""
+        self.bytes_of = np.array([len(t) for t in _token_bytes(self.tokenizer)])
+        # Known words by hash, in order, each with the number of its ids in ``ids``; and the blocks that had it.
         self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.end = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.seen = np.zeros(0, np.int32)
+
+    def _forget(self) -> None:
+        """Keep the words that several blocks had since the last time, unless they are too many."""
+        keep = self.seen > 1
+        if keep.sum() > REMEMBERED // 2:
+            keep[:] = False
+        self.end, self.ids = self._ids_of(np.flatnonzero(keep))
+        known = keep[self.number]
+        self.known, self.number = self.known[known], (np.cumsum(keep) - 1)[self.number[known]]
+        self.seen = np.zeros(keep.sum(), np.int32)
+
+    def _ids_of(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each of some known words start, and all their ids."""
+        size = self.end[word + 1] - self.end[word]
+        at = np.append(0, np.cumsum(size))
+        return at, self.ids[np.arange(at[-1]) + np.repeat(self.end[word] - at[:-1], size)]
 
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         """Encode words and remember their ids, one after the other in one array."""
-        encoded = self._library(words)
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32)])
-        self.end = np.concatenate([self.end, self.end[-1] + np.cumsum([len(e) for e in encoded])])
+        ids, sizes = self._joined_words(words) or self._single_words(words)
+        self.ids = np.concatenate([self.ids, ids])
+        self.end = np.concatenate([self.end, self.end[-1] + np.cumsum(sizes)])
+        self.seen = np.concatenate([self.seen, np.zeros(len(words), np.int32)])
         known = np.concatenate([self.known, hashes])
         number = np.concatenate([self.number, np.arange(len(self.known), len(known))])
         order = np.argsort(known, kind="stable")
         self.known, self.number = known[order], number[order]
 
+    def _single_words(self, words: list[bytes]) -> tuple[np.ndarray, list[int]]:
+        encoded = self._library([w.decode() for w in words])
+        return np.fromiter(chain.from_iterable(encoded), np.int32), [len(e) for e in encoded]
+
+    def _joined_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of words encoded as one text, which is faster, and how many each has.
+
+        None if a token runs over the end of a word, or if a word doesn't start with white space
+        or has none but that, since its neighbours could then change it.
+        """
+        if not all(w[0] in _ASCII_SPACE and w[-1] not in _ASCII_SPACE for w in words):
+            return None
+        ids = np.array(self._library([b"".join(words).decode()])[0], np.int32)
+        token_end, word_end = np.cumsum(self.bytes_of[ids]), np.cumsum([len(w) for w in words])
+        last = np.searchsorted(token_end, word_end)
+        if last[-1] != len(ids) - 1 or (token_end[last] != word_end).any():
+            return None
+        return ids, np.diff(last, prepend=-1)
+
     def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where known words stand, and which are known."""
         at = np.minimum(np.searchsorted(self.known, hashes), max(0, len(self.known) - 1))
@@ -86,13 +131,15 @@ class Coder:
             if len(self.known) > REMEMBERED:
                 self._forget()
             new = np.flatnonzero(~self._places(hashes)[1])
-            for i in range(0, len(new), AT_ONCE):
-                some = new[i : i + AT_ONCE]
-                self._learn(hashes[some], [b.data[b.start[f] : b.end[f]].tobytes().decode() for f in first[some]])
-            word = self.number[self._places(hashes)[0]][place] if len(hashes) else np.zeros(0, np.int64)
-            size = self.end[word + 1] - self.end[word]
-            at = np.append(0, np.cumsum(size))
-            ids = self.ids[np.arange(at[-1]) + np.repeat(self.end[word] - at[:-1], size)]
+            edges = b.data[b.start[first[new]]], b.data[b.end[first[new]] - 1]
+            alone = ~np.isin(edges[0], list(_ASCII_SPACE)) | np.isin(edges[1], list(_ASCII_SPACE))
+            for some in (new[alone], new[~alone]):
+                for i in range(0, len(some), AT_ONCE):
+                    part = some[i : i + AT_ONCE]
+                    self._learn(hashes[part], [b.data[b.start[f] : b.end[f]].tobytes() for f in first[part]])
+            word = self.number[self._places(hashes)[0]] if len(hashes) else np.zeros(0, np.int64)
+            self.seen[word] += 1
+            at, ids = self._ids_of(word[place])
             out.append(pa.ListArray.from_arrays(pa.array(at[b.word_at], pa.int32()), pa.array(ids)))
         ids = pa.concat_arrays(out)
         if special.any():
@@ -195,12 +242,7 @@ class Decoder:
 
     def __init__(self, vocabulary: str) -> None:
         self.vocabulary = vocabulary
-        tokenizer = Tokenizer.from_str(vocabulary)
-        # Byte-level tokens write each byte as one character: printable ones as they are, others from 256 on.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
-        tokens = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-        self.bytes = [bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t in tokens]
+        self.bytes = _token_bytes(Tokenizer.from_str(vocabulary))
 
     def text(self, ids: list[int]) -> str:
         try:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from ivrlake.llm import byte_bpe
 from ivrlake.llm.byte_bpe import PART, Coder, Decoder, decode_ids, encode_texts
 
 PARTS = pa.struct([("text", pa.string()), ("words", pa.list_(pa.string())), ("goes_on", pa.bool_())])
@@ -52,6 +53,14 @@ def test_whole_job(spark, vocabulary):
     assert encode_texts(given.limit(0), FILE).count() == 0
 
 
+def test_forgetting_words_changes_nothing(vocabulary, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 40)
+    library, coder, rng = Tokenizer.from_str(vocabulary), Coder(vocabulary), random.Random(3)
+    for _ in range(200):
+        texts = ["".join(rng.choice(PIECES + [f" w{rng.randrange(99)}", " of"]) for _ in range(rng.randrange(30))) for _ in range(4)]
+        assert coder.encode(pa.array(texts)).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_decodes_bytes_that_are_no_text(vocabulary):
     library = Tokenizer.from_str(vocabulary)
     rows = [[222, 5, 50256], [], [188], [5, 7]]
