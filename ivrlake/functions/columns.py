@@ -97,6 +97,19 @@ def round_half_away(x: str | Column) -> Column:
     return F.round(_col(x), 0)
 
 
+def call_key(id: str | Column) -> Column:
+    """A whole number that equal call ids, and all ids of a call group, have in common.
+
+    Tables dealt out by it (``df.repartition(call_key("ivr_id"))``) can be joined and grouped
+    by call, by call and module, or by call group without another shuffle, if the key is named
+    as well. The id itself can't serve: Spark normalises floating-point keys of joins, so it
+    doesn't recognise that rows already lie together.
+    """
+    # Half of the doubled size, rounded up: as ``round_half_away`` groups ids, but much faster.
+    # A hash is never NULL, so Spark adds no filter that would keep it from sharing a shuffle.
+    return F.hash(F.shiftright(-F.floor(F.abs(_col(id)) * 2), 1))
+
+
 def clean_integer(x: str | Column, sentinel: int = CLEAN_INTEGER_SENTINEL) -> Column:
     """Replace a NULL integer by the sentinel; any other value is unchanged."""
     return F.coalesce(_col(x).cast("long"), F.lit(sentinel).cast("long"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ivrlake.functions import date_id, elapsed_seconds
-from ivrlake.functions.columns import clock_seconds_between
+from ivrlake.functions.columns import call_key, clock_seconds_between
 from ivrlake.operators.skew import hot_threshold, looks_heavy
+from ivrlake.session import join_in_place
 
 ENRICHED_COLUMNS = [
     "ivr_id", "phone_number", "ivr_result", "vdn_label", "start_date", "start_date_id",
@@ -44,20 +47,74 @@ def enrich_calls(calls: DataFrame, keep: list[str] | None = None, diff: str = "e
     )
 
 
-def _full_join(left: DataFrame, right: DataFrame, cond, split: bool) -> DataFrame:
-    """Full outer join; with ``split``, as a left outer join plus the unmatched right rows.
+def _same_call(a: str, b: str) -> Column:
+    return (call_key(a) == call_key(b)) & (F.col(a) == F.col(b))
+
+
+def _with_and_without(df: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Rows with all ``keys``, and the others, which match nothing."""
+    known = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    return df.where(known), df.where(~known)
+
+
+def _join_by_call(c: DataFrame, m: DataFrame, s: DataFrame) -> DataFrame:
+    """Full outer join call -> module -> step that shuffles each input once, by call.
+
+    Rows after a full outer join count as unordered, so a second join would shuffle them
+    again, wide as they are. Left joins keep rows in place: one chain makes all rows that
+    have a call, and what it leaves over is joined apart.
+    """
+    join_in_place(c.sparkSession)
+    m, other_modules = _with_and_without(m, "_m_ivr_id")
+    s, other_steps = _with_and_without(s, "_s_ivr_id", "_s_module_sequece")
+    c, m, s = (df.repartition(call_key(id)) for df, id in ((c, "calls_ivr_id"), (m, "_m_ivr_id"), (s, "_s_ivr_id")))
+    own_call = _same_call("calls_ivr_id", "_m_ivr_id")
+    # Steps belong to the module's id; the call's id keeps the rows of calls without a module apart.
+    module_id = F.coalesce("_m_ivr_id", "calls_ivr_id")
+    called = c.join(m, own_call, "left").join(
+        s,
+        (call_key("calls_ivr_id") == call_key("_s_ivr_id")) & (module_id == F.col("_s_ivr_id"))
+        & (F.col("module_sequece") == F.col("_s_module_sequece")),
+        "left",
+    )
+    ids = c.select("calls_ivr_id")
+    uncalled_modules = m.join(ids, own_call, "left").where("calls_ivr_id IS NULL").drop("calls_ivr_id")
+    taken = m.join(ids, own_call).select(F.col("_m_ivr_id").alias("_t_ivr_id"), F.col("module_sequece").alias("_t_module_sequece"))
+    left_steps = s.join(
+        taken, _same_call("_s_ivr_id", "_t_ivr_id") & (F.col("_s_module_sequece") == F.col("_t_module_sequece")), "left"
+    ).where("_t_ivr_id IS NULL").drop(*taken.columns)
+    uncalled = uncalled_modules.join(
+        left_steps, _same_call("_m_ivr_id", "_s_ivr_id") & (F.col("module_sequece") == F.col("_s_module_sequece")), "full"
+    )
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [called, uncalled, other_modules, other_steps])
+
+
+def _full_join(left: DataFrame, right: DataFrame, cond: Column) -> DataFrame:
+    """Full outer join, as a left outer join plus the unmatched right rows.
 
     Both parts shuffle the same two inputs, and unlike a full outer join a left
     outer join is one that adaptive execution can split when a key of the left
     side is skewed (a call with very many copies makes a large product).
     """
-    if not split:
-        return left.join(right, cond, "full")
     kept = left.join(right, cond, "left")
     only_right = right.join(left, cond, "left_anti")
     return kept.unionByName(only_right, allowMissingColumns=True)
 
 
+def _join_in_parts(c: DataFrame, m: DataFrame, s: DataFrame) -> DataFrame:
+    """Full outer join call -> module -> step that stays balanced when a call has very many copies.
+
+    Rows of calls with no module carry a NULL module key into the step join.
+    Hash partitioning would send all of them to one task, so that join keys on
+    the call id for those rows instead: they still match nothing, because their
+    module sequence is NULL, but they spread across tasks.
+    """
+    cm = _full_join(c, m, c["calls_ivr_id"] == m["_m_ivr_id"]).withColumn(
+        "_k", F.coalesce(F.col("_m_ivr_id"), F.col("calls_ivr_id"))
+    )
+    return _full_join(cm, s, (cm["_k"] == s["_s_ivr_id"]) & (cm["module_sequece"] == s["_s_module_sequece"]))
+
+
 SPLIT_JOINS_CONF = "ivrlake.splitDetailJoins"
 
 
@@ -77,18 +134,13 @@ def call_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame, carry: s
     sequence, so a step without a module keeps only its own columns even when
     its call exists. Repeated input rows multiply.
 
-    Rows of calls with no module carry a NULL module key into the step join.
-    Hash partitioning would send all of them to one task, so that join keys on
-    the call id for those rows instead: they still match nothing, because their
-    module sequence is NULL, but they spread across tasks.
-
     ``carry`` names a column present in all three inputs (such as a storage
     bucket of the call id); the output then ends with it, taken from whichever
     side the row has.
 
-    ``split_joins`` writes each full join as a left outer join plus the
-    unmatched right rows, so adaptive execution can split a call id with very
-    many copies; it costs one more join per level. By default (session setting
+    Each input is shuffled once, by call. With ``split_joins`` every join shuffles
+    its inputs, so adaptive execution can split a call id with very many copies;
+    that moves and reads more. By default (session setting
     ``ivrlake.splitDetailJoins=auto``) it is used when a sample of the call ids
     of any input shows a key above the hot-key threshold; ``true`` or
     ``false`` force the choice.
@@ -106,12 +158,7 @@ def call_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame, carry: s
         *STEP_COLUMNS,
         *[F.col(x).alias(f"_s_{x}") for x in extra],
     )
-    cm = _full_join(c, m, c["calls_ivr_id"] == m["_m_ivr_id"], split_joins).withColumn(
-        "_k", F.coalesce(F.col("_m_ivr_id"), F.col("calls_ivr_id"))
-    )
-    cms = _full_join(
-        cm, s, (cm["_k"] == s["_s_ivr_id"]) & (cm["module_sequece"] == s["_s_module_sequece"]), split_joins
-    )
+    cms = _join_in_parts(c, m, s) if split_joins else _join_by_call(c, m, s)
     return cms.select(
         *[F.col(f"calls_{x}") for x in ENRICHED_COLUMNS],
         F.col("calls_module_aggregation").alias("module_aggregation"),

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ivrlake.session import shuffle_tasks
 from ivrlake.sources.schemas import SCHOOL_LOAD_ORDER, TableSpec
 
 
@@ -105,7 +106,7 @@ def store_by_key(df: DataFrame, key: str, name: str, buckets: int | None = None)
     all belong to one bucket; they are written by many tasks, in files of their own,
     which a filter on the key skips.
     """
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or shuffle_tasks(df.sparkSession)
     spread = F.when(F.col(key).isNull(), F.xxhash64(*df.columns))
     return store_table(df.repartition(n, F.pmod(F.hash(key), F.lit(n)), spread), name, bucket_by=(n, key))
 
@@ -138,7 +139,7 @@ def cluster_by_date(df: DataFrame, column: str, name: str | None = None, files:
     range filter on the column skips the others by their min/max statistics.
     """
     spark = df.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = files or shuffle_tasks(spark)
     # The hash spreads rows of one date, or without a date, over several files.
     tie = F.xxhash64(*df.columns)
     laid_out = df.repartitionByRange(n, F.col(column).asc_nulls_first(), tie).sortWithinPartitions(column)
@@ -159,7 +160,7 @@ def partition_by_day(df: DataFrame, day_column: str, name: str, spread: list[str
     Returns the stored table with the columns in their original order.
     """
     spark = df.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = files or shuffle_tasks(spark)
     keys = [F.col(day_column).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in (spread or [])]
     laid_out = df.repartitionByRange(n, *keys, F.xxhash64(*df.columns))
     return store_table(laid_out, name, [day_column]).select(*df.columns)

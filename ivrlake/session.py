@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+FIRST_TASKS_CONF = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+#: Parquet bytes of one input table for each task of a shuffle; rows take 10 to 50 times as much in memory.
+INPUT_BYTES_PER_TASK = 4 << 20
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -20,6 +23,31 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Tasks that shuffles are dealt out to, before adaptive execution joins small ones."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(usual), int(spark.conf.get(FIRST_TASKS_CONF, None) or usual))
+
+
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Deal shuffles out to more tasks for a large input, so that a task's rows fit in memory.
+
+    The number never sinks: adaptive execution joins the tasks of small shuffles again.
+    """
+    wanted = -(-input_bytes // INPUT_BYTES_PER_TASK)
+    if wanted > shuffle_tasks(spark):
+        spark.conf.set(FIRST_TASKS_CONF, str(wanted))
+
+
+def join_in_place(spark: SparkSession) -> None:
+    """Let joins and groupings use tables as they are dealt out, if by some of the keys.
+
+    By default Spark shuffles both sides of a join again unless they are dealt out by all of
+    its keys, even when equal keys already lie together.
+    """
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, choosing one only when none is set.
 

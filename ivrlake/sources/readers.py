@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ivrlake.session import ensure_utc
+from ivrlake.session import ensure_utc, fit_shuffles
 from ivrlake.sources.schemas import INPUT_SCHEMAS
 
 
@@ -50,10 +50,17 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files of a table."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(where).getLength()
+
+
 def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``{base}/{name}.parquet`` and check it against the declared schema."""
     ensure_utc(spark)
     df = spark.read.parquet(table_path(base, name))
+    fit_shuffles(spark, stored_bytes(spark, table_path(base, name)))
     return validate_schema(df, INPUT_SCHEMAS[name], name)
 
 

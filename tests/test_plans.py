@@ -53,3 +53,24 @@ def test_hot_callers_uses_group_limit(spark):
 def test_detail_step_join_spreads_call_only_rows(spark):
     plan = _plan(ivr_jobs.detail_of(spark, table_dir("sf0.001")))
     assert "coalesce(_m_ivr_id" in plan
+
+
+def test_each_call_log_is_shuffled_once_by_call(spark):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        detail = ivr_jobs.detail_of(spark, table_dir("sf0.001"))
+        assert "ENSURE_REQUIREMENTS" not in _plan(detail)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_call_key_is_common_to_a_call_group(spark):
+    from pyspark.sql import functions as F
+
+    from ivrlake.functions import round_half_away
+    from ivrlake.functions.columns import call_key
+
+    ids = spark.createDataFrame([(x,) for x in (0.0, -0.0, 0.49999999999999994, 0.5, 1.49, 1.5, 2.5, 3.0, 3.49, -2.5, 1e18, 1e300)], "id double")
+    keys = ids.groupBy(round_half_away("id")).agg(F.count_distinct(call_key("id")).alias("n"))
+    assert {r["n"] for r in keys.collect()} == {1}
