@@ -252,15 +252,13 @@ def refresh_ivr_tables(spark: SparkSession, base: str, stored: str | None = None
     row per table with its row count and its number of distinct call ids.
 
     The detail is stored in buckets of the call id, so the summary groups it without another
-    shuffle. Rows without a call all make the same summary row, so one of them is enough.
+    shuffle.
     """
     if stored is None:
         stored = DETAIL_TABLE
         store_by_key(detail_of(spark, base), "calls_ivr_id", DETAIL_TABLE)
     detail = detail_of(spark, base, stored)
-    has_call = F.col("calls_ivr_id").isNotNull()
-    flags = repeats.repeat_calls(detail.where(has_call))
-    combined = summary.call_summary(detail.where(has_call), flags).unionByName(summary.call_summary(detail.where(~has_call).limit(1), flags.limit(0)))
+    combined = summary.call_summary(detail, repeats.repeat_calls(detail.where(F.col("calls_ivr_id").isNotNull())))
     tables = {
         stored: (detail, "calls_ivr_id"),
         "ivr_detail_masiva": (replace_table(features.mass_outage_flag(detail), "ivr_detail_masiva"), "calls_ivr_id"),

@@ -56,11 +56,15 @@ def test_detail_step_join_spreads_call_only_rows(spark):
 
 
 def test_each_call_log_is_shuffled_once_by_call(spark):
+    from ivrlake.operators.summary import call_summary_per_call
+
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         detail = ivr_jobs.detail_of(spark, table_dir("sf0.001"))
         assert "ENSURE_REQUIREMENTS" not in _plan(detail)
+        flags = spark.createDataFrame([], "calls_ivr_id double, previous_call_within_24hrs long, next_call_within_24hrs long")
+        assert _plan(call_summary_per_call(detail, flags)).count("REPARTITION_BY_COL") == 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
 
