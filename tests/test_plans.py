@@ -69,6 +69,11 @@ def test_each_call_log_is_shuffled_once_by_call(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
 
 
+def test_audit_counts_repeats_after_the_shuffle(spark):
+    plan = _plan(ivr_jobs.ivr_input_audit(spark, table_dir("sf0.001")))
+    assert "REPARTITION_BY_COL" in plan
+
+
 def test_call_key_is_common_to_a_call_group(spark):
     from pyspark.sql import functions as F
 
