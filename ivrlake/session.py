@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 FIRST_TASKS_CONF = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 #: Parquet bytes of one input table for each task of a shuffle; rows take 10 to 50 times as much in memory.
-INPUT_BYTES_PER_TASK = 4 << 20
+INPUT_BYTES_PER_TASK = 1 << 20
+JOINED_TASK_CONF = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+#: Up to this size, adaptive execution joins tasks; sorting one then needs no disk.
+JOINED_TASK_BYTES = 16 << 20
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -32,11 +35,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Deal shuffles out to more tasks for a large input, so that a task's rows fit in memory.
 
-    The number never sinks: adaptive execution joins the tasks of small shuffles again.
+    The number never sinks: adaptive execution joins the tasks of small shuffles again, here
+    up to a smaller size than usual, unless the session sets one.
     """
     wanted = -(-input_bytes // INPUT_BYTES_PER_TASK)
     if wanted > shuffle_tasks(spark):
         spark.conf.set(FIRST_TASKS_CONF, str(wanted))
+        if spark.conf.get(JOINED_TASK_CONF, None) is None:
+            spark.conf.set(JOINED_TASK_CONF, str(JOINED_TASK_BYTES))
 
 
 def join_in_place(spark: SparkSession) -> None:

@@ -1,4 +1,4 @@
-"""Where checkpoints go."""
+"""Where checkpoints go, and how large shuffles are dealt out."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ivrlake.session import checkpoint_dir
+from ivrlake.session import checkpoint_dir, fit_shuffles, shuffle_tasks
 
 
 def _session(master: str) -> SimpleNamespace:
@@ -25,3 +25,20 @@ def test_local_session_uses_the_warehouse():
 def test_cluster_must_name_a_shared_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_dir(_session("yarn"))
+
+
+class _Conf(dict):
+    set = dict.__setitem__
+
+
+def test_tasks_of_a_large_shuffle_stay_small():
+    spark = SimpleNamespace(conf=_Conf({"spark.sql.shuffle.partitions": "8"}))
+    fit_shuffles(spark, 400 << 20)
+    assert shuffle_tasks(spark) == 400
+    assert int(spark.conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"]) == 16 << 20
+
+
+def test_a_task_size_set_by_the_user_stays():
+    spark = SimpleNamespace(conf=_Conf({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m"}))
+    fit_shuffles(spark, 400 << 20)
+    assert spark.conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "32m"
