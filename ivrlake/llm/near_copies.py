@@ -9,7 +9,9 @@ bit of each bin, and confirmed on the full shingle sets if those bits are alike
 
 Buckets whose members are still in different groups get further centres, until every two
 members were compared or are in one group. So pairs grow with the documents, not with the
-square of a bucket, unless its members are unlike each other.
+square of a bucket. These members get a parity map of their shingles too: two maps never differ
+in more bits than the sets in shingles, so texts that share a template but not enough else
+aren't paired, and no link is lost.
 
 Texts with equal shingle sets count as one until the end, so mass copies make no pairs.
 A text with fewer words than a shingle has its whole word sequence as its only shingle. A null or
@@ -36,6 +38,9 @@ BINS = BANDS * BINS_PER_BAND
 _EMPTY = np.uint64(2**64 - 1)
 #: Standard deviations by which the bits of a pair may differ more than expected.
 ALLOWANCE = 5
+PARITY_BITS = 1024
+#: The most ids sent to every machine, to pick their texts without moving the others.
+SENT_IDS = 2_000_000
 
 
 def _chain(hashes: np.ndarray, at: np.ndarray, words: int) -> np.ndarray:
@@ -98,6 +103,7 @@ def _bands(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> tuple[np.ndarra
 
 _BITS = [f"bits{k}" for k in range(BINS // 64)]
 _MEMBER = ["id", "n_shingles", *_BITS]
+_PARITY = [f"parity{k}" for k in range(PARITY_BITS // 64)]
 
 
 def _sketches(texts: pa.Array, words: int) -> pa.StructArray:
@@ -166,11 +172,28 @@ def _pairs(joined: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Members of buckets that hold several groups, with their ``component``; ``last`` marks the bucket's largest."""
-    members = members.select("band", *_MEMBER).join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
+    members = members.drop("component", "last").join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
     members = members.withColumn("component", F.coalesce("component", "id"))
     sizes = members.groupBy("band", "component").count()
     several = sizes.groupBy("band").agg(F.count("*").alias("n"), F.max(F.struct("count", "component"))["component"].alias("largest")).where("n > 1")
-    return members.join(several, "band").select("band", *_MEMBER, "component", (F.col("component") == F.col("largest")).alias("last"))
+    return members.join(several, "band").drop("n").withColumn("last", F.col("component") == F.col("largest")).drop("largest")
+
+
+def _parities(texts: pa.Array, words: int) -> pa.StructArray:
+    """For each text, a map of ``PARITY_BITS`` bits: whether an odd number of its shingles fall on the bit."""
+    maps = np.zeros((len(texts), PARITY_BITS // 64), np.int64)
+    for b in blocks(texts):
+        rows, hashes = shingle_sets(b, words)
+        odd = np.zeros(b.rows * PARITY_BITS, np.uint8)
+        np.bitwise_xor.at(odd, rows * PARITY_BITS + (mix(hashes) % np.uint64(PARITY_BITS)).astype(np.int64), np.uint8(1))
+        maps[b.first : b.first + b.rows] = np.packbits(odd.reshape(b.rows, -1), axis=1).view(np.int64)
+    return pa.StructArray.from_arrays([pa.array(maps[:, k].copy()) for k in range(len(_PARITY))], names=_PARITY)
+
+
+def _parities_alike(percent: int) -> Column:
+    """Whether the maps of a text and its ``centre`` allow a link; they do for every linked pair."""
+    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"centre.{c}"))) for c in _PARITY), F.lit(0))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("n_shingles") + F.col("centre.n_shingles"))
 
 
 def _link_the_rest(members: DataFrame, groups: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
@@ -184,9 +207,9 @@ def _link_the_rest(members: DataFrame, groups: DataFrame, confirm: Callable[[Dat
     while not (members := _unsettled(members, groups).checkpoint()).isEmpty():
         order = Window.partitionBy("band").orderBy(F.col("last") != (centres == 1), F.xxhash64("id"), "id")
         chosen = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres).select(
-            F.col("band").alias("in"), F.struct(*_MEMBER, "component").alias("centre")
+            F.col("band").alias("in"), F.struct(*_MEMBER, *_PARITY, "component").alias("centre")
         ).checkpoint()
-        apart = members.join(chosen, (F.col("band") == F.col("in")) & (F.col("component") != F.col("centre.component")) & _alike(percent))
+        apart = members.join(chosen, (F.col("band") == F.col("in")) & (F.col("component") != F.col("centre.component")) & _alike(percent) & _parities_alike(percent))
         pairs = _pairs(apart)
         pairs = (pairs if known is None else pairs.join(known, ["u", "v"], "left_anti")).checkpoint()
         known = pairs if known is None else known.unionByName(pairs)
@@ -211,6 +234,10 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     def sketch(texts: pa.Array) -> pa.Array:
         return _sketches(texts, words)
 
+    @F.arrow_udf(", ".join(f"{c} long" for c in _PARITY))
+    def parity(texts: pa.Array) -> pa.Array:
+        return _parities(texts, words)
+
     @F.arrow_udf("array<long>")
     def full_set(texts: pa.Array) -> pa.Array:
         return _sets(texts, words)
@@ -220,9 +247,15 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     shingled = sketches.where("n_shingles > 0")
     first = shingled.groupBy("key1", "key2").agg(F.min("id").alias("id"))
     members = _members(shingled.join(first.select("id"), "id").dropDuplicates(["id"])).checkpoint()
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        wanted = ids.distinct().toDF("id").checkpoint()
+        if wanted.count() <= SENT_IDS:
+            wanted = F.broadcast(wanted)  # so the texts, most of which aren't wanted, stay where they are
+        return docs.join(wanted, "id").dropDuplicates(["id"])
+
     def confirm(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-        sets = docs.join(wanted, "id").dropDuplicates(["id"]).select("id", full_set("text").alias("set")).checkpoint()
+        sets = texts_of(pairs.select("u").union(pairs.select("v"))).select("id", full_set("text").alias("set")).checkpoint()
         both = pairs.join(sets.select(F.col("id").alias("u"), F.col("set").alias("set_u")), "u").join(
             sets.select(F.col("id").alias("v"), F.col("set").alias("set_v")), "v"
         )
@@ -230,6 +263,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
         return both.where(100 * common >= percent * (F.size("set_u") + F.size("set_v") - common)).select("u", "v")
 
     groups = connected_components(confirm(_pairs(_stars(members).where(_alike(percent))).checkpoint()))
+    members = _unsettled(members, groups).select("band", *_MEMBER).checkpoint()
+    parities = texts_of(members.select("id")).select("id", parity("text").alias("p")).select("id", "p.*")
+    members = members.join(parities, "id").checkpoint()
     groups = _link_the_rest(members, groups, confirm, percent)
 
     classes = first.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
