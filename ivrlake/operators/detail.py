@@ -57,8 +57,18 @@ def _with_and_without(df: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     return df.where(known), df.where(~known)
 
 
+def _dealt_by_call(df: DataFrame, id: str) -> DataFrame:
+    """``df`` shuffled by call, in a form that Spark shuffles once however often the result is used.
+
+    Spark reuses a shuffle only where its plan is the same. Columns that keep their names may lose
+    an alias in one place and not in another, so here all of them change names on the way.
+    """
+    moved = df.select(*(F.col(c).alias(f"_moved_{c}") for c in df.columns)).repartition(call_key(f"_moved_{id}"))
+    return moved.select(*(F.col(f"_moved_{c}").alias(c) for c in df.columns))
+
+
 def _join_by_call(c: DataFrame, m: DataFrame, s: DataFrame) -> DataFrame:
-    """Full outer join call -> module -> step that shuffles each input once, by call.
+    """Full outer join call -> module -> step that shuffles each input once, by call; ``c`` comes dealt out so.
 
     Rows after a full outer join count as unordered, so a second join would shuffle them
     again, wide as they are. Left joins keep rows in place: one chain makes all rows that
@@ -67,7 +77,7 @@ def _join_by_call(c: DataFrame, m: DataFrame, s: DataFrame) -> DataFrame:
     join_in_place(c.sparkSession)
     m, other_modules = _with_and_without(m, "_m_ivr_id")
     s, other_steps = _with_and_without(s, "_s_ivr_id", "_s_module_sequece")
-    c, m, s = (df.repartition(call_key(id)) for df, id in ((c, "calls_ivr_id"), (m, "_m_ivr_id"), (s, "_s_ivr_id")))
+    m, s = _dealt_by_call(m, "_m_ivr_id"), _dealt_by_call(s, "_s_ivr_id")
     own_call = _same_call("calls_ivr_id", "_m_ivr_id")
     # Steps belong to the module's id; the call's id keeps the rows of calls without a module apart.
     module_id = F.coalesce("_m_ivr_id", "calls_ivr_id")
@@ -148,6 +158,8 @@ def call_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame, carry: s
     if split_joins is None:
         split_joins = _split_wanted(calls, modules, steps)
     extra = [carry] if carry else []
+    if not split_joins:
+        calls = _dealt_by_call(calls, "ivr_id")  # before it gets more columns
     c = enrich_calls(calls, extra).select(
         [F.col(x).alias(f"calls_{x}") for x in ENRICHED_COLUMNS] + [F.col(x).alias(f"_c_{x}") for x in extra]
     )

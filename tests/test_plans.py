@@ -91,3 +91,12 @@ def test_call_key_is_common_to_a_call_group(spark):
     ids = spark.createDataFrame([(x,) for x in (0.0, -0.0, 0.49999999999999994, 0.5, 1.49, 1.5, 2.5, 3.0, 3.49, -2.5, 1e18, 1e300)], "id double")
     keys = ids.groupBy(round_half_away("id")).agg(F.count_distinct(call_key("id")).alias("n"))
     assert {r["n"] for r in keys.collect()} == {1}
+
+
+def test_detail_shuffles_modules_and_steps_once(spark):
+    detail = ivr_jobs.pseudonymise_detail(spark, table_dir("sf0.001"), "made up for this test")
+    assert detail.collect()
+    final = detail._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    scans = [line for line in final.splitlines() if "FileScan" in line]
+    # One scan for the rows to join, whose shuffle is used twice, and one for rows without a key.
+    assert [sum(column in line for line in scans) for column in ("module_name", "step_name")] == [2, 2]
