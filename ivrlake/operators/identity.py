@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ivrlake.functions.columns import UNKNOWN
-from ivrlake.session import checkpoint_dir
+from ivrlake.session import checkpoint_dir, checkpointed
 
 ID_KINDS = (("document", "document_identification"), ("phone", "customer_phone"), ("account", "billing_account_id"))
 
@@ -31,19 +31,17 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every neighbour larger than a node to the node's smallest neighbourhood member."""
+    """Link every neighbour larger than a node to the node's smallest neighbourhood member; links may repeat."""
     adj = _both_ways(edges)
     m = adj.groupBy("u").agg(F.min("v").alias("_m")).withColumn("_m", F.least("u", "_m"))
-    return adj.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct()
+    return adj.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("_m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    adj = _both_ways(edges).where(F.col("v") < F.col("u"))
-    m = adj.groupBy("u").agg(F.min("v").alias("_m"))
-    linked = adj.join(m, "u").select(F.col("v").alias("u"), F.col("_m").alias("v"))
-    own = m.select("u", F.col("_m").alias("v"))
-    return linked.unionByName(own).where(F.col("u") != F.col("v")).distinct()
+    """Link a node and its smaller neighbours to the smallest of them. Edges have their larger endpoint first."""
+    m = edges.groupBy("u").agg(F.min("v").alias("_m"))
+    linked = edges.join(m, "u").select(F.col("v").alias("u"), F.col("_m").alias("v")).where(F.col("u") != F.col("v"))
+    return linked.unionByName(m.select("u", F.col("_m").alias("v"))).distinct()
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -58,11 +56,11 @@ def _is_star_forest(edges: DataFrame) -> bool:
     both a member (``u``) and a centre (``v``) and every member has one centre;
     then each component is a star around its minimum and the rounds are done.
     """
-    centres = edges.select(F.col("v").alias("node")).distinct()
-    chained = centres.join(edges.select(F.col("u").alias("node")), "node", "left_semi").limit(1).count()
-    if chained:
-        return False
-    return edges.groupBy("u").count().where(F.col("count") > 1).limit(1).count() == 0
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("member")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("member"))
+    )
+    roles = ends.groupBy("node").agg(F.sum("member").alias("centres"), F.min("member").alias("least"))
+    return roles.where("centres > 1 OR (centres = 1 AND least = 0)").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,9 +70,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the session's checkpoint folder.
     """
     checkpoint_dir(edges.sparkSession)
-    edges = _canonical(edges.where(F.col("u") != F.col("v"))).checkpoint(eager=True)
+    edges = checkpointed(_canonical(edges.where(F.col("u") != F.col("v"))))
     while not _is_star_forest(edges):
-        edges = _canonical(_small_star(_large_star(edges))).checkpoint(eager=True)
+        edges = checkpointed(_small_star(_large_star(edges)))
     # Every edge now is (member, smallest member of its component).
     members = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return members.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

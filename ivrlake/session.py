@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 FIRST_TASKS_CONF = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -15,6 +15,12 @@ JOINED_TASK_CONF = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 #: Up to this size, adaptive execution joins tasks; sorting one then needs no disk.
 JOINED_TASK_BYTES = 16 << 20
 
+#: Rows of a checkpoint that one task reads, and the fewest tasks that read one.
+ROWS_PER_TASK, FEWEST_TASKS = 10_000, 4
+ARROW_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Bytes of texts handed to an Arrow function at once; the usual size takes several times as much in each task.
+ARROW_BYTES = 4 << 20
+
 
 def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC.
@@ -45,6 +51,12 @@ def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
             spark.conf.set(JOINED_TASK_CONF, str(JOINED_TASK_BYTES))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand long texts to Arrow functions in small batches, unless the session sets a size."""
+    if spark.conf.get(ARROW_BYTES_CONF, None) is None:
+        spark.conf.set(ARROW_BYTES_CONF, str(ARROW_BYTES))
+
+
 def join_in_place(spark: SparkSession) -> None:
     """Let joins and groupings use tables as they are dealt out, if by some of the keys.
 
@@ -77,6 +89,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and read it with no more tasks than its rows need.
+
+    A result that has shrunk to few rows otherwise keeps a task for each partition of the last
+    shuffle, and so does every step after it.
+    """
+    kept = df.checkpoint()
+    return kept.coalesce(max(FEWEST_TASKS, -(-kept.count() // ROWS_PER_TASK)))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
