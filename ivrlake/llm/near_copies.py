@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ivrlake.llm.words import Block, blocks, mix
 from ivrlake.operators.identity import connected_components
-from ivrlake.session import checkpoint_dir
+from ivrlake.session import checkpoint_dir, checkpointed, small_batches
 
 #: 32 bands of 6 bins: a pair of similarity 0.8 shares no band once in 17,000 times.
 BANDS, BINS_PER_BAND = 32, 6
@@ -39,6 +39,8 @@ _EMPTY = np.uint64(2**64 - 1)
 #: Standard deviations by which the bits of a pair may differ more than expected.
 ALLOWANCE = 5
 PARITY_BITS = 1024
+#: Growth of the centres of a bucket by round: each round shuffles all open buckets anew.
+MORE_CENTRES = 64
 #: The most ids sent to every machine, to pick their texts without moving the others.
 SENT_IDS = 2_000_000
 
@@ -201,23 +203,22 @@ def _link_the_rest(members: DataFrame, groups: DataFrame, confirm: Callable[[Dat
 
     A centre is compared with all members of other groups and then leaves its bucket. The first
     is from the bucket's largest group, which most others belong to if they belong to any; the next
-    are from the smaller groups, four times as many each round. No pair is confirmed twice.
+    are from the smaller groups, ``MORE_CENTRES`` times as many each round. No pair is confirmed twice.
     """
     centres, known = 1, None
-    while not (members := _unsettled(members, groups).checkpoint()).isEmpty():
+    while not (members := checkpointed(_unsettled(members, groups))).isEmpty():
         order = Window.partitionBy("band").orderBy(F.col("last") != (centres == 1), F.xxhash64("id"), "id")
-        chosen = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres).select(
+        chosen = checkpointed(members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres).select(
             F.col("band").alias("in"), F.struct(*_MEMBER, *_PARITY, "component").alias("centre")
-        ).checkpoint()
+        ))
         apart = members.join(chosen, (F.col("band") == F.col("in")) & (F.col("component") != F.col("centre.component")) & _alike(percent) & _parities_alike(percent))
         pairs = _pairs(apart)
-        pairs = (pairs if known is None else pairs.join(known, ["u", "v"], "left_anti")).checkpoint()
+        pairs = checkpointed(pairs if known is None else pairs.join(known, ["u", "v"], "left_anti"))
         known = pairs if known is None else known.unionByName(pairs)
-        links = confirm(pairs).checkpoint()
-        if not links.isEmpty():
+        if not pairs.isEmpty() and not (links := checkpointed(confirm(pairs))).isEmpty():
             groups = connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(links))
         members = members.join(chosen.select(F.col("in").alias("band"), F.col("centre.id").alias("id")), ["band", "id"], "left_anti")
-        centres *= 4
+        centres *= MORE_CENTRES
     return groups
 
 
@@ -229,6 +230,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     document that has it.
     """
     checkpoint_dir(docs.sparkSession)
+    small_batches(docs.sparkSession)
 
     @F.arrow_udf(", ".join(["n_shingles long, key1 long, key2 long, bands array<long>", *(f"{c} long" for c in _BITS)]))
     def sketch(texts: pa.Array) -> pa.Array:
@@ -246,26 +248,26 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     sketches = docs.select("id", sketch("text").alias("s")).select("id", "s.*").checkpoint()
     shingled = sketches.where("n_shingles > 0")
     first = shingled.groupBy("key1", "key2").agg(F.min("id").alias("id"))
-    members = _members(shingled.join(first.select("id"), "id").dropDuplicates(["id"])).checkpoint()
+    members = checkpointed(_members(shingled.join(first.select("id"), "id").dropDuplicates(["id"])))
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        wanted = ids.distinct().toDF("id").checkpoint()
+        wanted = checkpointed(ids.distinct().toDF("id"))
         if wanted.count() <= SENT_IDS:
             wanted = F.broadcast(wanted)  # so the texts, most of which aren't wanted, stay where they are
         return docs.join(wanted, "id").dropDuplicates(["id"])
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        sets = texts_of(pairs.select("u").union(pairs.select("v"))).select("id", full_set("text").alias("set")).checkpoint()
+        sets = checkpointed(texts_of(pairs.select("u").union(pairs.select("v"))).select("id", full_set("text").alias("set")))
         both = pairs.join(sets.select(F.col("id").alias("u"), F.col("set").alias("set_u")), "u").join(
             sets.select(F.col("id").alias("v"), F.col("set").alias("set_v")), "v"
         )
         common = F.size(F.array_intersect("set_u", "set_v"))
         return both.where(100 * common >= percent * (F.size("set_u") + F.size("set_v") - common)).select("u", "v")
 
-    groups = connected_components(confirm(_pairs(_stars(members).where(_alike(percent))).checkpoint()))
-    members = _unsettled(members, groups).select("band", *_MEMBER).checkpoint()
+    groups = connected_components(confirm(checkpointed(_pairs(_stars(members).where(_alike(percent))))))
+    members = checkpointed(_unsettled(members, groups).select("band", *_MEMBER))
     parities = texts_of(members.select("id")).select("id", parity("text").alias("p")).select("id", "p.*")
-    members = members.join(parities, "id").checkpoint()
+    members = checkpointed(members.join(parities, "id"))
     groups = _link_the_rest(members, groups, confirm, percent)
 
     classes = first.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
